@@ -82,7 +82,8 @@ def claim_diagnoses(inpatient: DataFrame, outpatient: DataFrame, carrier: DataFr
                         F.regexp_replace(code, "[^A-Z0-9]", "").alias("icd9_code")))
 
 
-def translate_diagnoses(dx: DataFrame, code_map: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def translate_diagnoses(dx: DataFrame, code_map: DataFrame, params: Params = DEFAULT,
+                       lookup_rows: int | None = None) -> DataFrame:
     """Attach the preferred ICD-10 code and the crosswalk flags to each diagnosis row."""
     cols = [("icd10_code", "mapped_icd10_code"),
             ("approximate", "icd9_to_icd10_approximate"),
@@ -90,21 +91,23 @@ def translate_diagnoses(dx: DataFrame, code_map: DataFrame, params: Params = DEF
             ("scenario", "icd9_to_icd10_scenario"),
             ("choice_list", "icd9_to_icd10_choice_list")]
     return lookup_join(dx, code_map, "icd9_code", "icd9_code", cols, "has_icd9_to_icd10_map",
-                       params.lookup_broadcast_rows)
+                       params.lookup_broadcast_rows, lookup_rows)
 
 
-def attach_ccsr(dx: DataFrame, ccsr_map: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def attach_ccsr(dx: DataFrame, ccsr_map: DataFrame, params: Params = DEFAULT,
+               lookup_rows: int | None = None) -> DataFrame:
     """Attach default and first-to-sixth clinical categories by the mapped ICD-10 code."""
     cols = [(c, c) for c in CCSR_ATTACHED]
     return lookup_join(dx, ccsr_map, "mapped_icd10_code", "icd10_code", cols, "has_ccsr_match",
-                       params.lookup_broadcast_rows)
+                       params.lookup_broadcast_rows, lookup_rows)
 
 
-def attach_hcc(dx: DataFrame, hcc_map: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def attach_hcc(dx: DataFrame, hcc_map: DataFrame, params: Params = DEFAULT,
+              lookup_rows: int | None = None) -> DataFrame:
     """Attach the seven risk-model categories; the result is the diagnosis fact."""
     cols = [(c, c) for c in HCC_ATTACHED]
     return lookup_join(dx, hcc_map, "mapped_icd10_code", "icd10_code", cols, "has_hcc_match",
-                       params.lookup_broadcast_rows)
+                       params.lookup_broadcast_rows, lookup_rows)
 
 
 ALLOCATION_COLUMNS = ("claim_pk", "claim_id", "beneficiary_id", "claim_type", "claim_from_date",

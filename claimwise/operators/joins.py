@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked, so the planner uses a shuffle join (and adaptive execution may
-    still broadcast it once real sizes are known).
+    ``known_rows`` is an upper bound the caller already holds (for example the
+    row count of the source a lookup was derived from); without it the check
+    reads at most ``max_rows + 1`` rows. A larger side is returned unmarked,
+    so the planner uses a shuffle join (and adaptive execution may still
+    broadcast it once real sizes are known).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(df)
     return df
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
-                columns: Sequence[tuple[str, str]], flag: str, max_rows: int) -> DataFrame:
+                columns: Sequence[tuple[str, str]], flag: str, max_rows: int,
+                known_rows: int | None = None) -> DataFrame:
     """Left-join a lookup that is unique on its key, adding renamed columns and a match flag.
 
     The lookup never changes the row count. The flag is true exactly when a
@@ -30,7 +34,7 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: s
     side = lookup.select(F.col(lookup_key).alias("_lookup_key"),
                          *[F.col(src).alias(dst) for src, dst in columns],
                          F.lit(True).alias("_matched"))
-    joined = fact.join(bounded_broadcast(side, max_rows),
+    joined = fact.join(bounded_broadcast(side, max_rows, known_rows),
                        fact[fact_key] == F.col("_lookup_key"), "left")
     return (joined.withColumn(flag, F.coalesce(F.col("_matched"), F.lit(False)))
                   .drop("_lookup_key", "_matched"))

@@ -43,7 +43,8 @@ def demographic_adjustment(age: Column, sex: Column) -> Column:
     return (age_part + sex_part).cast(SCORE)
 
 
-def patient_hcc_profile(fact: DataFrame, weights: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def patient_hcc_profile(fact: DataFrame, weights: DataFrame, params: Params = DEFAULT,
+                        weight_rows: int | None = None) -> DataFrame:
     """Per patient: distinct HCC count, summed weights and the three most frequent HCCs.
 
     Rows are first counted per (patient, HCC), which partial aggregation
@@ -56,7 +57,7 @@ def patient_hcc_profile(fact: DataFrame, weights: DataFrame, params: Params = DE
                           .agg(F.count(F.lit(1)).alias("rows")))
     w = weights.select(F.col("hcc_category").alias("hcc"),
                        F.col("hcc_coefficient").cast(SCORE).alias("weight"))
-    scored = freq.join(bounded_broadcast(w, params.lookup_broadcast_rows), "hcc", "left")
+    scored = freq.join(bounded_broadcast(w, params.lookup_broadcast_rows, weight_rows), "hcc", "left")
     weight = F.coalesce(F.col("weight"), _dec(1.0))
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("rows")).alias("neg_rows"),
                                                   F.col("hcc").alias("hcc"))))
@@ -68,12 +69,14 @@ def patient_hcc_profile(fact: DataFrame, weights: DataFrame, params: Params = DE
 
 
 def patient_risk_scores(fact: DataFrame, beneficiaries: DataFrame, coefficients: DataFrame,
-                        params: Params = DEFAULT) -> DataFrame:
+                        params: Params = DEFAULT, weight_rows: int | None = None) -> DataFrame:
     """One row per staged beneficiary: HCC weights plus age and sex add-ons, tier and top HCCs.
 
-    Claims of patients without a beneficiary row are ignored.
+    Claims of patients without a beneficiary row are ignored. ``weight_rows``
+    is a known upper bound on the rows of ``coefficients``.
     """
-    return _scores(patient_hcc_profile(fact, coefficients, params), beneficiaries, params)
+    return _scores(patient_hcc_profile(fact, coefficients, params, weight_rows), beneficiaries,
+                   params)
 
 
 def _scores(profile: DataFrame, beneficiaries: DataFrame, params: Params,
@@ -229,11 +232,13 @@ def revenue_leakage_flags(fact: DataFrame, params: Params = DEFAULT) -> DataFram
         F.count_if(F.col("has_hcc_match")).alias("hcc_matched_rows"),
         F.collect_set(hcc).alias("_type_hccs"),
     )
+    # The patient history is read off the claim-level rows (each claim's set
+    # exploded, then de-duplicated per patient), so the fact is scanned once.
+    history = (claims.select("beneficiary_id", F.explode("_type_hccs").alias("hcc"))
+                     .groupBy("beneficiary_id").agg(F.collect_set("hcc").alias("_history")))
     claim_set = F.array_distinct(F.flatten(F.collect_list("_type_hccs")
                                             .over(Window.partitionBy("claim_pk"))))
     claims = claims.withColumn("_claim_hccs", claim_set).drop("_type_hccs")
-    history = (hcc_rows(fact).groupBy("beneficiary_id")
-                             .agg(F.collect_set("cms_hcc_v28").alias("_history")))
     joined = spread_left_join(claims, history, "beneficiary_id", "claim_pk",
                               params.hot_key_rows, params.salt_buckets)
     missing = F.array_except(F.coalesce(F.col("_history"), F.array().cast("array<string>")),

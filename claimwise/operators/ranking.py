@@ -57,7 +57,11 @@ def rule_with_rest(keys: Sequence[str], leading: Sequence[tuple[str, bool]],
 
 
 def first_rows(df: DataFrame, rule: WinnerRule, text: bool = True) -> DataFrame:
-    """Keep the first row of every key group under ``rule``."""
+    """Keep the first row of every key group under ``rule``.
+
+    ``text=False`` orders by the columns as they are (NULLs last), for input
+    whose text cells are already blank-filled.
+    """
     w = Window.partitionBy(*[F.col(k) for k in rule.keys]).orderBy(*rule.window_order(text))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 

@@ -99,7 +99,7 @@ def stage_beneficiaries(raw: DataFrame) -> DataFrame:
     require_columns(raw, BENEFICIARY_REQUIRED, BENEFICIARY_DERIVED)
     cols = raw.columns
     clean = raw.select(*all_text(cols))
-    winners = first_rows(clean, beneficiary_rule(cols))
+    winners = first_rows(clean, beneficiary_rule(cols), text=False)
     return winners.select(*beneficiary_columns(cols))
 
 
@@ -139,7 +139,7 @@ def _stage_claims(raw: DataFrame, kind: str) -> DataFrame:
     require_columns(raw, required, CLAIM_DERIVED)
     cols = raw.columns
     clean = raw.select(*all_text(cols))
-    winners = first_rows(clean, claim_rule(cols, segmented))
+    winners = first_rows(clean, claim_rule(cols, segmented), text=False)
     return winners.select(*claim_columns(cols, kind))
 
 
@@ -165,7 +165,7 @@ def stage_icd10_codes(code_lines: DataFrame) -> DataFrame:
 
 def dedup_icd10_codes(parsed: DataFrame) -> DataFrame:
     """Parsed (ICD10_CODE, DESCRIPTION) rows to one row per code."""
-    ranked = first_rows(parsed, WinnerRule(("ICD10_CODE",), (("DESCRIPTION", False),)))
+    ranked = first_rows(parsed, WinnerRule(("ICD10_CODE",), (("DESCRIPTION", False),)), text=False)
     return ranked.select(F.col("ICD10_CODE").alias("icd10_code"),
                          F.col("DESCRIPTION").alias("icd10_description"))
 
@@ -181,7 +181,7 @@ def stage_ccsr_map(raw: DataFrame, quoted: bool = True) -> DataFrame:
     unquoted = strip_outer_quotes(selected) if quoted else selected.select(*all_text(cols))
     clean = unquoted.where(blank("ICD_10_CM_CODE") != "")
     rule = rule_with_rest(("ICD_10_CM_CODE",), (("ICD_10_CM_CODE_DESCRIPTION", False),), cols)
-    ranked = first_rows(clean, rule)
+    ranked = first_rows(clean, rule, text=False)
     return ranked.select(*[F.col(src).alias(new) for src, new in CCSR_SOURCE_COLUMNS])
 
 
@@ -191,7 +191,7 @@ def stage_hcc_map(raw: DataFrame) -> DataFrame:
     cols = [src for src, _ in HCC_SOURCE_COLUMNS]
     clean = raw.select(*all_text(cols)).where(F.col("DIAGNOSIS_CODE").rlike(ICD10_CODE_PATTERN))
     rule = rule_with_rest(("DIAGNOSIS_CODE",), (("DESCRIPTION", False),), cols)
-    ranked = first_rows(clean, rule)
+    ranked = first_rows(clean, rule, text=False)
     return ranked.select(*[F.col(src).alias(new) for src, new in HCC_SOURCE_COLUMNS])
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT, Params
 from claimwise.operators import enrich, marts, quality, staging
@@ -64,6 +65,21 @@ class ClaimsModel:
     def coefficients(self) -> DataFrame:
         return staging.hcc_coefficients(self.hcc_map)
 
+    @cached_property
+    def lookup_bounds(self) -> dict[str, int]:
+        """Row counts of the raw lookup sources, in one small job.
+
+        A staged lookup never has more rows than its source, so these counts
+        prove the size bound that lets the lookups be broadcast.
+        """
+        def rows(df: DataFrame, name: str) -> DataFrame:
+            return df.agg(F.count(F.lit(1)).alias(name))
+
+        row = (rows(self.raw.gem_map, "gem")
+               .crossJoin(rows(self.raw.ccsr_mappings, "ccsr"))
+               .crossJoin(rows(self.raw.hcc_crosswalk, "hcc"))).first()
+        return row.asDict()
+
     # Intermediate
     @cached_property
     def code_map(self) -> DataFrame:
@@ -75,17 +91,20 @@ class ClaimsModel:
 
     @cached_property
     def translated(self) -> DataFrame:
-        return enrich.translate_diagnoses(self.diagnoses, self.code_map, self.params)
+        return enrich.translate_diagnoses(self.diagnoses, self.code_map, self.params,
+                                          self.lookup_bounds["gem"])
 
     @cached_property
     def with_ccsr(self) -> DataFrame:
-        return enrich.attach_ccsr(self.translated, self.ccsr_map, self.params)
+        return enrich.attach_ccsr(self.translated, self.ccsr_map, self.params,
+                                  self.lookup_bounds["ccsr"])
 
     @cached_property
     def fact(self) -> DataFrame:
         if self._fact is not None:
             return self._fact
-        return enrich.attach_hcc(self.with_ccsr, self.hcc_map, self.params)
+        return enrich.attach_hcc(self.with_ccsr, self.hcc_map, self.params,
+                                 self.lookup_bounds["hcc"])
 
     def store_fact(self, path: str) -> DataFrame:
         """Write the diagnosis fact once and read every later relation from the copy."""
@@ -113,7 +132,7 @@ class ClaimsModel:
     @cached_property
     def scores(self) -> DataFrame:
         return marts.patient_risk_scores(self.fact, self.beneficiaries, self.coefficients,
-                                         self.params)
+                                         self.params, self.lookup_bounds["hcc"])
 
     def weighted_scores(self, weights: DataFrame) -> DataFrame:
         return marts.weighted_risk_scores(self.fact, self.beneficiaries, weights, self.params)
