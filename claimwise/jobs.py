@@ -263,11 +263,3 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.publish_layers(model(spark, folder))
-
-
-def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Header report over the column names of the two category lookup tables."""
-    raw = read_tables(spark, folder)
-    names = raw.ccsr_mappings.columns + raw.hcc_crosswalk.columns
-    return readers.header_report(spark, names)
-

@@ -556,3 +556,29 @@ sums AS (
 )
 SELECT * FROM sums
 WHERE abs(allocated_total - claim_payment_amount) > diagnosis_rows * 0.0000005"""
+
+_MART_ROW_COUNTS = """SELECT 'mart_patient_risk_scores' AS relation_name, count(*) AS row_count
+FROM mart_patient_risk_scores
+UNION ALL SELECT 'mart_risk_tier_cohorts', count(*) FROM mart_risk_tier_cohorts
+UNION ALL SELECT 'mart_high_cost_conditions', count(*) FROM mart_high_cost_conditions
+UNION ALL SELECT 'mart_diagnosis_category_summary', count(*) FROM mart_diagnosis_category_summary
+UNION ALL SELECT 'mart_revenue_leakage_flags', count(*) FROM mart_revenue_leakage_flags"""
+
+WAREHOUSE_MART_COUNTS_SQL = f"{MODEL} {_MART_ROW_COUNTS}"
+
+_LAYERS = (
+    ("staging", "view", ("stg_beneficiaries", "stg_claims_inpatient", "stg_claims_outpatient",
+                         "stg_claims_carrier", "stg_icd10_codes", "stg_ccs_mappings",
+                         "stg_hcc_mappings", "stg_hcc_coefficients")),
+    ("intermediate", "view", ("int_icd9_to_icd10_map", "int_claims_with_diagnoses",
+                              "int_claims_with_ccs", "int_claims_with_hcc",
+                              "int_claim_cost_by_diagnosis", "int_beneficiary_conditions",
+                              "int_mapping_coverage_by_claim_type")),
+    ("marts", "table", ("mart_patient_risk_scores", "mart_risk_tier_cohorts",
+                        "mart_high_cost_conditions", "mart_diagnosis_category_summary",
+                        "mart_revenue_leakage_flags")),
+)
+
+PUBLISHED_LAYERS_SQL = MODEL + " " + "\nUNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS relation_name, '{kind}' AS kind, count(*) AS row_count "
+    f"FROM {name}" for layer, kind, names in _LAYERS for name in names)

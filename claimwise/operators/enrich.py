@@ -26,6 +26,12 @@ CCSR_ATTACHED = tuple(c for c in CCSR_COLUMNS
                       if c not in ("icd10_code", "icd10_description",
                                    "default_assignment_rationale"))
 HCC_ATTACHED = tuple(c for c in HCC_COLUMNS if c not in ("icd10_code", "icd10_description"))
+TRANSLATION_COLUMNS = ("mapped_icd10_code", "icd9_to_icd10_approximate", "icd9_to_icd10_combination",
+                       "icd9_to_icd10_scenario", "icd9_to_icd10_choice_list", "has_icd9_to_icd10_map")
+# Columns of the diagnosis fact, in order.
+FACT_COLUMNS = (FACT_ID_COLUMNS + ("diagnosis_position", "diagnosis_code", "icd9_code")
+                + TRANSLATION_COLUMNS + CCSR_ATTACHED + ("has_ccsr_match",)
+                + HCC_ATTACHED + ("has_hcc_match",))
 
 
 def clean_gem(gem: DataFrame) -> DataFrame:
