@@ -61,31 +61,36 @@ def preferred_code_map(gem: DataFrame) -> DataFrame:
 
 
 def _claim_slots(staged: DataFrame, claim_type: str, slots: tuple[str, ...]) -> DataFrame:
+    """Claim ids plus an array of the filled slots as (position, code) pairs.
+
+    Blank slots are dropped inside the array, so the explode that follows
+    only produces rows for real diagnoses.
+    """
     payment = (F.col("claim_payment_amount") if "claim_payment_amount" in staged.columns
                else F.lit(None).cast("decimal(38,0)"))
-    all_slots = [F.col(s) if s in slots else F.lit(None).cast("string").alias(s)
-                 for s in INPATIENT_SLOTS]
+    pairs = F.array(*[F.struct(F.lit(s).alias("position"), F.col(s).alias("code")) for s in slots])
+    filled = F.filter(pairs, lambda p: F.coalesce(F.trim(p["code"]), F.lit("")) != "")
     return staged.select("claim_pk", "beneficiary_id", "claim_id",
                          F.lit(claim_type).alias("claim_type"), "claim_from_date",
-                         "claim_thru_date", payment.alias("claim_payment_amount"), *all_slots)
+                         "claim_thru_date", payment.alias("claim_payment_amount"),
+                         filled.alias("_slots"))
 
 
 def claim_diagnoses(inpatient: DataFrame, outpatient: DataFrame, carrier: DataFrame) -> DataFrame:
     """One row per staged claim and filled diagnosis slot, with a normalised ICD-9 code.
 
-    Only the id columns and the slots are carried into the unpivot, which
-    Catalyst plans as a single ``Expand`` with no shuffle.
+    Each claim carries only its id columns and the array of filled slots into
+    the explode, which runs in the same code-generated stage as the scan:
+    there is no shuffle, and blank slots never become rows.
     """
     stacked = (_claim_slots(inpatient, "inpatient", INPATIENT_SLOTS)
                .unionByName(_claim_slots(outpatient, "outpatient", INPATIENT_SLOTS))
                .unionByName(_claim_slots(carrier, "carrier", CARRIER_SLOTS)))
-    long = stacked.unpivot(list(FACT_ID_COLUMNS), list(INPATIENT_SLOTS),
-                           "diagnosis_position", "_raw_code")
-    code = F.upper(F.trim(F.col("_raw_code")))
-    return (long.where(blank(F.trim(F.col("_raw_code"))) != "")
-                .select(*FACT_ID_COLUMNS, "diagnosis_position",
-                        code.alias("diagnosis_code"),
-                        F.regexp_replace(code, "[^A-Z0-9]", "").alias("icd9_code")))
+    long = stacked.select(*FACT_ID_COLUMNS, F.inline("_slots"))
+    code = F.upper(F.trim(F.col("code")))
+    return long.select(*FACT_ID_COLUMNS, F.col("position").alias("diagnosis_position"),
+                       code.alias("diagnosis_code"),
+                       F.regexp_replace(code, "[^A-Z0-9]", "").alias("icd9_code"))
 
 
 def translate_diagnoses(dx: DataFrame, code_map: DataFrame, params: Params = DEFAULT,
