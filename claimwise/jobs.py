@@ -234,7 +234,10 @@ def check_allocation_sums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).quality_report()
+    """Failure counts of every declared data test, over staged tables and a fact stored once."""
+    m = model(spark, folder)
+    m.store(warehouse.run_folder(spark))
+    return m.quality_report()
 
 
 # Approximate summaries

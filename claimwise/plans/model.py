@@ -106,16 +106,37 @@ class ClaimsModel:
         return enrich.attach_hcc(self.with_ccsr, self.hcc_map, self.params,
                                  self.lookup_bounds["hcc"])
 
+    DERIVED_FROM_FACT = ("costs", "conditions", "coverage", "scores", "cohorts", "high_cost",
+                         "category_summary", "leakage")
+
     def store_fact(self, path: str) -> DataFrame:
         """Write the diagnosis fact once and read every later relation from the copy."""
         self.fact.write.mode("overwrite").parquet(path)
         stored = self.spark.read.parquet(path)
         self.__dict__["fact"] = stored
-        for name in ("costs", "conditions", "coverage", "scores", "cohorts", "high_cost",
-                     "category_summary", "leakage"):
+        for name in self.DERIVED_FROM_FACT:
             self.__dict__.pop(name, None)
         return stored
 
+    def store_staging(self, folder: str) -> None:
+        """Write the staged patient and claim tables once; later relations read the copies.
+
+        Whole-warehouse runs read each staged table many times (the fact,
+        the data tests, the reports), so storing it once avoids repeating the
+        de-duplication shuffle for every reader.
+        """
+        for name in ("beneficiaries", "inpatient", "outpatient", "carrier"):
+            path = f"{folder.rstrip('/')}/{name}"
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            self.__dict__[name] = self.spark.read.parquet(path)
+        for name in ("diagnoses", "translated", "with_ccsr", "fact") + self.DERIVED_FROM_FACT:
+            self.__dict__.pop(name, None)
+
+    def store(self, folder: str) -> None:
+        """Store the staged tables, then the diagnosis fact built from them."""
+        self.store_staging(f"{folder.rstrip('/')}/staging")
+        self.store_fact(f"{folder.rstrip('/')}/diagnosis_fact")
+
     @cached_property
     def costs(self) -> DataFrame:
         return enrich.allocate_claim_cost(self.fact)
