@@ -21,6 +21,9 @@ class Params:
     risk_tier_medium: float = 1.5
     risk_tier_high: float = 3.0
     high_cost_percentile: float = 0.90
+    # Decimal places kept when payments are read: 0 rounds to whole units as
+    # the published models do; 2 keeps cents.
+    payment_scale: int = 0
     # A lookup is broadcast only when it has at most this many rows; a larger
     # one falls back to a shuffle join that adaptive execution may still
     # convert at run time.

@@ -60,14 +60,16 @@ def preferred_code_map(gem: DataFrame) -> DataFrame:
                          F.lit(True).alias("is_preferred_mapping"))
 
 
-def _claim_slots(staged: DataFrame, claim_type: str, slots: tuple[str, ...]) -> DataFrame:
+def _claim_slots(staged: DataFrame, claim_type: str, slots: tuple[str, ...],
+                 payment_type: str) -> DataFrame:
     """Claim ids plus an array of the filled slots as (position, code) pairs.
 
     Blank slots are dropped inside the array, so the explode that follows
-    only produces rows for real diagnoses.
+    only produces rows for real diagnoses. Claims without a payment column
+    get a NULL payment of ``payment_type``, so stacking keeps its scale.
     """
     payment = (F.col("claim_payment_amount") if "claim_payment_amount" in staged.columns
-               else F.lit(None).cast("decimal(38,0)"))
+               else F.lit(None).cast(payment_type))
     pairs = F.array(*[F.struct(F.lit(s).alias("position"), F.col(s).alias("code")) for s in slots])
     filled = F.filter(pairs, lambda p: F.coalesce(F.trim(p["code"]), F.lit("")) != "")
     return staged.select("claim_pk", "beneficiary_id", "claim_id",
@@ -83,9 +85,10 @@ def claim_diagnoses(inpatient: DataFrame, outpatient: DataFrame, carrier: DataFr
     the explode, which runs in the same code-generated stage as the scan:
     there is no shuffle, and blank slots never become rows.
     """
-    stacked = (_claim_slots(inpatient, "inpatient", INPATIENT_SLOTS)
-               .unionByName(_claim_slots(outpatient, "outpatient", INPATIENT_SLOTS))
-               .unionByName(_claim_slots(carrier, "carrier", CARRIER_SLOTS)))
+    payment_type = inpatient.schema["claim_payment_amount"].dataType.simpleString()
+    stacked = (_claim_slots(inpatient, "inpatient", INPATIENT_SLOTS, payment_type)
+               .unionByName(_claim_slots(outpatient, "outpatient", INPATIENT_SLOTS, payment_type))
+               .unionByName(_claim_slots(carrier, "carrier", CARRIER_SLOTS, payment_type)))
     long = stacked.select(*FACT_ID_COLUMNS, F.inline("_slots"))
     code = F.upper(F.trim(F.col("code")))
     return long.select(*FACT_ID_COLUMNS, F.col("position").alias("diagnosis_position"),

@@ -89,17 +89,18 @@ def unmapped_icd9_codes(translated: DataFrame) -> DataFrame:
     )
 
 
-def _claim_level(staged: DataFrame, claim_type: str) -> DataFrame:
+def _claim_level(staged: DataFrame, claim_type: str, payment_type: str) -> DataFrame:
     payment = (F.col("claim_payment_amount") if "claim_payment_amount" in staged.columns
-               else F.lit(None).cast("decimal(38,0)"))
+               else F.lit(None).cast(payment_type))
     return staged.select(F.lit(claim_type).alias("claim_type"), "claim_pk", "beneficiary_id",
                          "claim_id", payment.alias("claim_payment_amount"))
 
 
 def stacked_claims(inpatient: DataFrame, outpatient: DataFrame, carrier: DataFrame) -> DataFrame:
-    return (_claim_level(inpatient, "inpatient")
-            .unionByName(_claim_level(outpatient, "outpatient"))
-            .unionByName(_claim_level(carrier, "carrier")))
+    payment_type = inpatient.schema["claim_payment_amount"].dataType.simpleString()
+    return (_claim_level(inpatient, "inpatient", payment_type)
+            .unionByName(_claim_level(outpatient, "outpatient", payment_type))
+            .unionByName(_claim_level(carrier, "carrier", payment_type)))
 
 
 def orphan_claim_detail(inpatient: DataFrame, outpatient: DataFrame, carrier: DataFrame,

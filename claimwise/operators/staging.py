@@ -108,7 +108,7 @@ CLAIM_DERIVED = ("claim_pk", "beneficiary_id", "claim_id", "claim_segment", "cla
                  "primary_icd9_diagnosis_code")
 
 
-def claim_columns(raw_columns: Sequence[str], kind: str) -> list:
+def claim_columns(raw_columns: Sequence[str], kind: str, payment_scale: int = 0) -> list:
     """Typed claim columns, then the raw ones. ``kind`` is the claim type."""
     segmented = kind != "carrier"
     key_parts = ["DESYNPUF_ID", "CLM_ID"] + (["SEGMENT"] if segmented else [])
@@ -124,7 +124,7 @@ def claim_columns(raw_columns: Sequence[str], kind: str) -> list:
         parse_yyyymmdd("CLM_THRU_DT").alias("claim_thru_date"),
     ]
     if segmented:
-        out.append(parse_amount("CLM_PMT_AMT").alias("claim_payment_amount"))
+        out.append(parse_amount("CLM_PMT_AMT", payment_scale).alias("claim_payment_amount"))
     if kind == "inpatient":
         out.append(F.col("ADMTNG_ICD9_DGNS_CD").alias("admitting_icd9_diagnosis_code"))
     else:
@@ -132,7 +132,7 @@ def claim_columns(raw_columns: Sequence[str], kind: str) -> list:
     return out + [F.col(c) for c in raw_columns]
 
 
-def _stage_claims(raw: DataFrame, kind: str) -> DataFrame:
+def _stage_claims(raw: DataFrame, kind: str, payment_scale: int = 0) -> DataFrame:
     segmented = kind != "carrier"
     required = CLAIM_REQUIRED + (("SEGMENT", "CLM_PMT_AMT") if segmented else ())
     required += ("ADMTNG_ICD9_DGNS_CD",) if kind == "inpatient" else ("ICD9_DGNS_CD_1",)
@@ -140,17 +140,20 @@ def _stage_claims(raw: DataFrame, kind: str) -> DataFrame:
     cols = raw.columns
     clean = raw.select(*all_text(cols))
     winners = first_rows(clean, claim_rule(cols, segmented), text=False)
-    return winners.select(*claim_columns(cols, kind))
+    return winners.select(*claim_columns(cols, kind, payment_scale))
 
 
-def stage_inpatient_claims(raw: DataFrame) -> DataFrame:
-    """One row per (patient, claim id): the latest through date, from date, then segment."""
-    return _stage_claims(raw, "inpatient")
+def stage_inpatient_claims(raw: DataFrame, payment_scale: int = 0) -> DataFrame:
+    """One row per (patient, claim id): the latest through date, from date, then segment.
+
+    Payments keep ``payment_scale`` decimal places (0: whole units).
+    """
+    return _stage_claims(raw, "inpatient", payment_scale)
 
 
-def stage_outpatient_claims(raw: DataFrame) -> DataFrame:
+def stage_outpatient_claims(raw: DataFrame, payment_scale: int = 0) -> DataFrame:
     """As inpatient staging, exposing diagnosis slot 1 as the primary code."""
-    return _stage_claims(raw, "outpatient")
+    return _stage_claims(raw, "outpatient", payment_scale)
 
 
 def stage_carrier_claims(raw: DataFrame) -> DataFrame:

@@ -37,11 +37,12 @@ class ClaimsModel:
 
     @cached_property
     def inpatient(self) -> DataFrame:
-        return staging.stage_inpatient_claims(self.raw.claims_inpatient)
+        return staging.stage_inpatient_claims(self.raw.claims_inpatient, self.params.payment_scale)
 
     @cached_property
     def outpatient(self) -> DataFrame:
-        return staging.stage_outpatient_claims(self.raw.claims_outpatient)
+        return staging.stage_outpatient_claims(self.raw.claims_outpatient,
+                                               self.params.payment_scale)
 
     @cached_property
     def carrier(self) -> DataFrame:

@@ -177,3 +177,11 @@ def test_reconciliation_fails_at_a_tighter_tolerance(model):
     assert len(rows) == 1
     assert (rows[0].raw_paid_amount, rows[0].int_allocated_amount) == (Decimal("1100"),
                                                                        Decimal("1060.000000"))
+
+
+def test_cents_can_be_kept(spark, model):
+    cents = ClaimsModel(model.raw, Params(as_of=AS_OF.as_of, payment_scale=2))
+    k1 = [r.allocated_claim_cost for r in cents.costs.collect() if r.claim_id == "K1"]
+    assert k1 == [Decimal("300.133333")] * 3
+    pay = {r.claim_id: r.claim_payment_amount for r in cents.inpatient.collect()}
+    assert pay["K1"] == Decimal("900.40")
