@@ -12,7 +12,7 @@ class Params:
 
     ``as_of`` is the date ages are measured at; ``None`` means the session's
     current date, as a scheduled daily refresh would use. Tier bounds and the
-    high-cost percentile are the published defaults. The remaining fields tune
+    high-cost percentile are the standard defaults. The remaining fields tune
     execution only and never change a result.
     """
 
@@ -21,8 +21,8 @@ class Params:
     risk_tier_medium: float = 1.5
     risk_tier_high: float = 3.0
     high_cost_percentile: float = 0.90
-    # Decimal places kept when payments are read: 0 rounds to whole units as
-    # the published models do; 2 keeps cents.
+    # Decimal places kept when payments are read: 0 rounds to whole units;
+    # 2 keeps cents.
     payment_scale: int = 0
     # A lookup is broadcast only when it has at most this many rows; a larger
     # one falls back to a shuffle join that adaptive execution may still

@@ -47,7 +47,7 @@ def parse_amount(c: str | Column, scale: int = 0) -> Column:
     """Read payment text as a decimal, rounding half away from zero.
 
     Text that is not a number ('N/A', '') gives NULL. With the default scale
-    of 0 cents round to whole units, as the published models do.
+    of 0 cents round to whole units.
     """
     return col_of(c).try_cast(f"decimal(38,{scale})")
 

@@ -1,15 +1,15 @@
 """Learn a weight per V28 risk category from patients' HCC sets and yearly paid amounts.
 
-The published pipeline scores every category with a placeholder weight of
+The default scores give every category a placeholder weight of
 1.0. This fits a linear model: a patient's relative yearly cost (paid amount
 per year of claims, over the mean of all staged beneficiaries) is explained
 by an intercept plus one indicator per HCC the patient has. The coefficient
 of a category is its marginal relative cost, on the same scale as the
-published weights, so the result can be passed to ``weighted_risk_scores``.
+placeholder weights, so the result can be passed to ``weighted_risk_scores``.
 
 The fit is Spark ML's distributed least squares: the normal equations are
-summed over partitions, so only a K x K matrix (K categories) reaches the
-driver.
+summed over partitions, so only a K x K matrix (K categories) is collected
+to the Spark driver.
 """
 
 from __future__ import annotations
