@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import byte_pairs, exact_copies, shard_packing, token_counts
+from claimwise.llm import (
+    benchmark_leaks,
+    byte_pairs,
+    exact_copies,
+    language_id,
+    repeated_bytes,
+    repeated_windows,
+    shard_packing,
+    token_counts,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +57,42 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the copy that stays when texts differ at most in white space."""
     return exact_copies.exact_copies(documents(spark, folder))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id; keeps held-out documents the same from run to run."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, folder)
+    network = language_id.train_network(docs.where(_fold(3) != 1))
+    found = language_id.identify(docs.select("doc_id", "text"), network)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.train_model(docs, labels.where(_fold(5) != 0))
+    scored = toxicity.score_texts(docs, model)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def corpus_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item and how much of it."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return benchmark_leaks.benchmark_leaks(documents(spark, folder), benchmark)
+
+
+def corpus_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that documents with smaller ids already hold."""
+    return repeated_windows.repeated_words(documents(spark, folder)).drop("kept_text")
+
+
+def corpus_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is text that repeats anywhere in the corpus, and a digest of the rest."""
+    return repeated_bytes.repeated_bytes(documents(spark, folder)).drop("kept")
