@@ -127,12 +127,13 @@ def train_network(labelled: DataFrame, id_column: str = "doc_id", text_column: s
     """Train on about ``per_language`` texts of each language, chosen by a hash of the id.
 
     Rows without text or label are left out. At most ``WINDOWS_PER_TEXT``
-    windows of a text come to the driver.
+    windows of a text come to the driver. Without any labelled text, the
+    network knows ``und`` only.
     """
     rows = labelled.where(F.col(label_column).isNotNull() & (F.length(text_column) > 0))
     counts = {r[0]: r[1] for r in rows.groupBy(label_column).count().collect()}  # one row per language
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return ByteNetwork.fresh([UNDETERMINED])
     draw = F.pmod(F.xxhash64(F.lit("language sample"), id_column), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, per_language / n)])
     chosen = rows.where(draw < share[F.col(label_column)]).select(text_column, label_column)

@@ -15,6 +15,7 @@ from claimwise.llm import (
     repeated_bytes,
     repeated_windows,
     shard_packing,
+    similar_texts,
     token_counts,
     toxicity,
 )
@@ -96,3 +97,8 @@ def corpus_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is text that repeats anywhere in the corpus, and a digest of the rest."""
     return repeated_bytes.repeated_bytes(documents(spark, folder)).drop("kept")
+
+
+def corpus_similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return similar_texts.similar_groups(documents(spark, folder))
