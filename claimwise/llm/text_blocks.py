@@ -23,8 +23,6 @@ from claimwise.llm.stored import stored
 BLOCK_BYTES = 2 << 20
 #: Text per range of hashes; fixes how many hashes meet in one task, whatever the size of the corpus.
 TEXT_PER_RANGE = 24 << 20
-#: Answers are broadcast to the blocks up to this size, and joined by a shuffle beyond.
-BROADCAST_BYTES = 32 << 20
 
 #: A block's ids and texts, and earlier answers, to rows of 64-bit words (one row per question) and a value for each.
 Question = Callable[[pa.RecordBatch, list[np.ndarray]], tuple[np.ndarray, np.ndarray]]
@@ -134,9 +132,7 @@ def ask(blocks: DataFrame, question: Question, resolve: Resolver, ranges: np.nda
     found = asked.groupBy("part").applyInArrow(meet, "part int, block long, answers binary")
     answers = stored(found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "answers"))).alias("own"))
                      .select("block", F.col("own.answers").alias(f"answers_{len(earlier)}")), "answers")
-    size = answers.agg(F.sum(F.aggregate(f"answers_{len(earlier)}", F.lit(0).cast("long"),
-                                         lambda total, x: total + F.octet_length(x)))).first()[0] or 0
-    return blocks.join(F.broadcast(answers) if size <= BROADCAST_BYTES else answers, "block", "left")
+    return blocks.join(answers.hint("shuffle_hash"), "block", "left")  # answers grow with the corpus
 
 
 def multikey_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
