@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from claimwise.llm.components import components
 from claimwise.llm.stored import stored
 from claimwise.llm.text_arrays import BASE, mix, prefix_sums, range_hashes, text_slices, windows
-from claimwise.llm.text_blocks import TEXT_PER_RANGE
 
 SHINGLE_WORDS = 5
 #: Similarity in percent from which on two texts are linked.
@@ -38,6 +37,8 @@ LARGEST_BOUNDARY = 60
 #: Lists up to this length are compared completely at once, longer ones with this many hubs first.
 SHORT_LIST, HUBS = 8, 4
 PAIRS_TOGETHER = 2_000
+#: Text whose signatures meet in one range, on average.
+TEXT_PER_RANGE = 64 << 20
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -148,29 +149,29 @@ def _candidates(table: pa.Table) -> pa.Table:
     begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     lengths = np.diff(np.append(begins, len(hashes)))
     pairs = []
-    for i in range(SHORT_LIST - 1):  # the i-th set of every list with all that follow; in long lists only hubs have a turn
+    for i in range(SHORT_LIST - 1):  # the i-th set of every short list with all that follow
         for j in range(i + 1, SHORT_LIST):
-            at = begins[(lengths > j) & ((lengths <= SHORT_LIST) | (i < HUBS))]
+            at = begins[(lengths > j) & (lengths <= SHORT_LIST)]
             fits = _similar_size(sizes[at + i], sizes[at + j])
             pairs.append(np.stack([sets[at + i][fits], sets[at + j][fits]], axis=1))
-    kept = {}
+    families: dict[int, list[np.ndarray]] = {}
     for begin, length in zip(begins[lengths > SHORT_LIST], lengths[lengths > SHORT_LIST], strict=True):
-        members, own = sets[begin:begin + length], sizes[begin:begin + length]
-        kept[members.tobytes()] = (members, own)  # shingles of one passage often have the same list
-    for members, own in kept.values():
+        both = np.stack([sets[begin:begin + length], sizes[begin:begin + length]], axis=1)
+        families.setdefault(int(sets[begin]), []).append(both)
+    kept = []
+    for lists in families.values():  # a family of near copies has many lists, mostly with the same first set
+        members, own = np.unique(np.concatenate(lists), axis=0).T
+        kept.append((members, own))
         for i in range(HUBS):
-            fits = _similar_size(own[i], own[SHORT_LIST:])
-            pairs.append(np.stack([np.full(fits.sum(), members[i]), members[SHORT_LIST:][fits]], axis=1))
+            fits = _similar_size(own[i], own[i + 1:])
+            pairs.append(np.stack([np.full(fits.sum(), members[i]), members[i + 1:][fits]], axis=1))
     pairs = _distinct_pairs(pairs)
-    lists = [(int(mix(members[:1].view(np.uint64) + np.uint64(len(members)))[0] >> np.uint64(1)), members, own)
-             for members, own in kept.values()]
-    count = len(pairs) + len(lists)
-    empty = [None] * len(pairs)
+    count, empty = len(pairs) + len(kept), [None] * len(pairs)
     return pa.table({
-        "a": pa.array(pairs[:, 0].tolist() + [number for number, _, _ in lists], pa.int64()),
+        "a": pa.array(pairs[:, 0].tolist() + [None] * len(kept), pa.int64()),
         "b": pa.array(pairs[:, 1].tolist() + [None] * (count - len(pairs)), pa.int64()),
-        "members": pa.array(empty + [members.tolist() for _, members, _ in lists], pa.list_(pa.int64())),
-        "member_sizes": pa.array(empty + [own.tolist() for _, _, own in lists], pa.list_(pa.int32()))})
+        "members": pa.array(empty + [members.tolist() for members, _ in kept], pa.list_(pa.int64())),
+        "member_sizes": pa.array(empty + [own.tolist() for _, own in kept], pa.list_(pa.int32()))})
 
 
 def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,9 +209,13 @@ def _verified(table: pa.Table) -> pa.Table:
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare pairs by their texts; a text goes once to every bucket in which it has a partner."""
+    """Compare pairs by their texts.
+
+    The second of a pair decides where it is compared, so a member of a large
+    family travels once, and only the family's hubs go to several buckets.
+    """
     buckets = pairs.count() // PAIRS_TOGETHER + 1
-    dealt = pairs.withColumn("bucket", F.pmod(F.xxhash64("a", F.pmod("b", F.lit(64))), F.lit(buckets)))
+    dealt = pairs.withColumn("bucket", F.pmod(F.xxhash64("b"), F.lit(buckets)))
     needed = dealt.select("bucket", F.col("a").alias("key")).union(dealt.select("bucket", "b")).distinct()
     bodies = needed.join(texts.hint("shuffle_hash"), "key").select(
         "bucket", F.lit(None).cast("long").alias("a"), F.col("key").alias("b"), "text")
@@ -265,7 +270,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     met = stored(texts.mapInArrow(sign, "part int, hashes binary, sets binary, sizes binary").groupBy("part")
                  .applyInArrow(_candidates, "a long, b long, members array<long>, member_sizes array<int>"), "candidates")
     pairs = stored(met.where("b is not null").select("a", "b").distinct(), "pairs")
-    wanted = met.where("b is not null").select(F.explode(F.array("a", "b")).alias("key")).union(
+    # Members of long lists have all been paired with a hub, or fit none in size and may be paired later.
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(
         met.where("b is null").select(F.explode("members"))).distinct()
     bodies = texts.mapInArrow(describe(True), "key long, text string").groupBy("key").agg(F.first("text").alias("text"))
     bodies = stored(bodies.join(wanted.hint("shuffle_hash"), "key", "left_semi"), "texts-to-compare")
