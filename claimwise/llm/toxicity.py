@@ -127,8 +127,10 @@ def train_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     common = counts.orderBy(F.desc("ordinary"), "stem").limit(ORDINARY_CODES + TOXIC_CODES).toPandas()
     common = common[~common["stem"].isin(marked["stem"])].head(ORDINARY_CODES)
     to_bytes = lambda table: _wide(table["stem"].to_numpy(dtype=np.int64)[::-1].view(np.uint64))
-    # The most telling codes stand last, where a match costs least. A dictionary must not be empty.
-    base = to_bytes(common) or bytes(CODE_BYTES)
+    # The most telling codes stand last, where a match costs least. Codes of no word fill a short dictionary up, as
+    # the compressor passes over small ones.
+    filler = np.arange(ORDINARY_CODES - len(common), dtype=np.uint64)
+    base = _wide(mix(filler + np.uint64(1))) + to_bytes(common)
     model = ToxicityModel(base, base + to_bytes(marked), np.zeros(4))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
