@@ -97,7 +97,7 @@ _BEN_ORDER = ", ".join(["BENE_DEATH_DT DESC", "BENE_BIRTH_DT DESC"]
                        + [c for c in BENEFICIARY_COLUMNS
                           if c not in ("DESYNPUF_ID", "BENE_DEATH_DT", "BENE_BIRTH_DT")])
 _CCSR_UNQUOTED = ", ".join(
-    f"regexp_replace(coalesce({c}, ''), '(?s)^''(.*)''$', '\\1') AS {c}" for c in CCSR_RAW)
+    f"regexp_replace({c}, '(?s)^''(.*)''$', '\\1') AS {c}" for c in CCSR_RAW)
 _CCSR_ORDER = ", ".join(["ICD_10_CM_CODE_DESCRIPTION"] + list(CCSR_RAW[2:]))
 _HCC_ORDER = ", ".join(["DESCRIPTION"] + list(HCC_RAW[2:]))
 _SLOTS11 = ("ADMTNG_ICD9_DGNS_CD",) + DX10

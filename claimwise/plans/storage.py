@@ -1,13 +1,16 @@
 """Stored tables: Parquet folders registered in the session catalog, one namespace per layer.
 
-A table is always replaced as a whole: ``mode("overwrite")`` writes the new
-files through Spark's commit protocol and only a committed job leaves a
-``_SUCCESS`` marker, so a stopped run never leaves a half table behind that
-a rerun would append to.
+A table is always replaced as a whole. Every version is written to a folder of
+its own, and the catalog points to it only once it is complete. Whoever still
+reads the version before goes on undisturbed, and a stopped run leaves the
+table as it was. Folders that no table points to any more may be removed once
+their readers are done.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.session import warehouse_dir
@@ -18,21 +21,17 @@ def table_path(spark: SparkSession, namespace: str, name: str, root: str | None
 
 
 def replace_table(df: DataFrame, namespace: str, name: str, root: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``namespace.name``, replacing any earlier content, and read it back."""
+    """Write ``df`` as a new version of table ``namespace.name`` and read it back."""
     spark = df.sparkSession
-    path = table_path(spark, namespace, name, root)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{table_path(spark, namespace, name, root)}/version-{uuid.uuid4().hex}"
+    df.write.parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    qualified = f"`{namespace}`.`{name}`"
-    if spark.catalog.tableExists(f"{namespace}.{name}"):
-        spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
     spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
-    return spark.table(f"{namespace}.{name}")
+    return spark.read.parquet(path)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds a committed write (a ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def current_path(spark: SparkSession, namespace: str, name: str) -> str:
+    """Folder of the version that table ``namespace.name`` points to."""
+    described = spark.sql(f"DESCRIBE FORMATTED `{namespace}`.`{name}`")
+    return described.where("col_name = 'Location'").first()["data_type"]

@@ -6,6 +6,7 @@ NULL), and upper-case identifier-style column names.
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Iterable
 
@@ -15,13 +16,9 @@ from pyspark.sql import types as T
 
 # Header clean-up: runs of white space, '/' or '-' become '_', then anything
 # that is not a word character goes.
-_SEPARATORS = re.compile(r"[\n\r\s/\-]+")
+_SEPARATORS = re.compile(r"[\s/-]+")
 _NON_WORD = re.compile(r"[^\w]")
 
-# A record of a file with a preamble is read into this many text columns
-# before the real header tells how many are used.
-_WIDE_COLUMNS = 256
-
 GEM_COLUMNS = ("icd9_code", "icd10_code", "approximate", "no_map", "combination", "scenario",
                "choice_list")
 
@@ -83,33 +80,46 @@ def read_fixed_width_codes(spark: SparkSession, path: str) -> DataFrame:
     return parse_code_lines(spark.read.text(path).withColumnRenamed("value", "line"))
 
 
+def _lines_to_header(spark: SparkSession, path: str, skip_rows: int) -> tuple[int, list[str]]:
+    """Records that Spark's parser sees before the header, and the header's cells.
+
+    Reads lines until every quote of the header record is closed.
+    """
+    lines, wanted = spark.read.text(path), skip_rows + 64
+    while True:
+        read = [row.value for row in lines.limit(wanted).collect()]
+        rest = read[skip_rows:]
+        while rest and rest[0] == "":  # the parser passes over empty lines
+            rest.pop(0)
+        for n in range(1, len(rest) + 1):
+            record = "\n".join(rest[:n])
+            if record.count('"') % 2 == 0:
+                return sum(line != "" for line in read[:skip_rows]), next(csv.reader([record]))
+        if len(read) < wanted:
+            raise ValueError(f"no header record after {skip_rows} lines in {path}")
+        wanted *= 4
+
+
 def read_preamble_csv(spark: SparkSession, path: str, skip_rows: int = 3) -> DataFrame:
     """Read a CSV whose header follows ``skip_rows`` metadata lines.
 
-    Header cells may be quoted and hold line breaks. The file is parsed
-    headerless into a wide text schema; metadata records are skipped, the
-    next record names the columns, and the rest are data. Spark's CSV parser
-    drops empty lines, so blank metadata lines are not counted as records.
-    This reads the file in one task, which suits small lookup files.
+    Header cells may be quoted and hold line breaks. A column whose header
+    cell is blank is kept as ``COLUMN_<position>``. Quoted line breaks make
+    this a single task, which suits small lookup files.
     """
-    first_lines = [r.value for r in spark.read.text(path).limit(skip_rows).collect()]
-    skipped_records = sum(1 for line in first_lines if line.strip() != "")
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(_WIDE_COLUMNS)])
+    before, header = _lines_to_header(spark, path, skip_rows)
+    names = [normalize_name(cell) or f"COLUMN_{i}" for i, cell in enumerate(header, start=1)]
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
     records = (spark.read.schema(schema).option("header", False).option("multiLine", True)
                     .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
                     .csv(path))
-    header_row = records.offset(skipped_records).limit(1).collect()
-    if not header_row:
-        raise ValueError(f"no header record after {skip_rows} lines in {path}")
-    header = [h for h in header_row[0] if h is not None]
-    data = records.offset(skipped_records + 1).select(*[f"_c{i}" for i in range(len(header))])
-    return _blank_all(data.toDF(*[normalize_name(h) for h in header]))
+    return _blank_all(records.offset(before + 1).toDF(*names))
 
 
 def strip_outer_quotes(df: DataFrame) -> DataFrame:
-    """Remove one outer pair of single quotes from every value that has both."""
+    """Remove one outer pair of single quotes from every value that has both; NULL stays NULL."""
     return df.select(*[
-        F.regexp_replace(F.coalesce(F.col(c), F.lit("")), r"(?s)\A'(.*)'\z", "$1").alias(c)
+        F.regexp_replace(F.col(c), r"(?s)\A'(.*)'\z", "$1").alias(c)
         for c in df.columns
     ])
 

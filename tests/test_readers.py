@@ -50,6 +50,14 @@ def test_preamble_csv(spark, tmp_path):
                                                 ("Note: footnote text", "", "")]
 
 
+def test_preamble_csv_with_many_columns_and_blank_cells(spark, tmp_path):
+    names = ["A", "", *[f"C{i}" for i in range(3, 301)]]
+    text = ("title\n   \nnote\n" + ",".join(names) + "\n" + ",".join(str(i) for i in range(1, 301)) + "\n")
+    df = readers.read_preamble_csv(spark, write(tmp_path / "wide.csv", text))
+    assert df.columns == ["A", "COLUMN_2", *names[2:]]
+    assert [tuple(r) for r in df.collect()] == [tuple(str(i) for i in range(1, 301))]
+
+
 def test_quoted_tokens(spark, tmp_path):
     text = ("'ICD-10-CM Code','Default CCSR Category IP',Description\n"
             "'A10','END002',\"'Has, comma'\"\n"
