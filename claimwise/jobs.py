@@ -2,7 +2,8 @@
 
 Every job reads the raw Parquet tables in ``folder`` (one file per table,
 named as in ``claimwise.sources.tables.RAW_TABLES``), runs the matching
-operators and returns a DataFrame. Jobs whose output is a mart also store it
+operators and returns a DataFrame. ``params`` sets the date ages are measured
+at, the tier bounds, the high-cost percentile and more for one run. Jobs whose output is a mart also store it
 as a table in the ``marts`` namespace of the session's warehouse, replacing
 the previous one.
 """
@@ -25,36 +26,36 @@ def model(spark: SparkSession, folder: str, params: Params = DEFAULT) -> ClaimsM
 
 
 # Staging
-def stage_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).beneficiaries
+def stage_beneficiaries(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).beneficiaries
 
 
-def stage_inpatient_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).inpatient
+def stage_inpatient_claims(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).inpatient
 
 
-def stage_outpatient_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).outpatient
+def stage_outpatient_claims(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).outpatient
 
 
-def stage_carrier_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).carrier
+def stage_carrier_claims(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).carrier
 
 
-def stage_icd10_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).icd10_codes
+def stage_icd10_codes(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).icd10_codes
 
 
-def stage_ccsr_map(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).ccsr_map
+def stage_ccsr_map(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).ccsr_map
 
 
-def stage_hcc_map(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).hcc_map
+def stage_hcc_map(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).hcc_map
 
 
-def hcc_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).coefficients
+def hcc_coefficients(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).coefficients
 
 
 def read_fixed_width_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,109 +63,109 @@ def read_fixed_width_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Intermediate
-def preferred_code_map(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).code_map
+def preferred_code_map(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).code_map
 
 
-def claim_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).diagnoses
+def claim_diagnoses(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).diagnoses
 
 
-def translate_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).translated
+def translate_diagnoses(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).translated
 
 
-def attach_ccsr(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).with_ccsr
+def attach_ccsr(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).with_ccsr
 
 
-def attach_hcc(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).fact
+def attach_hcc(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).fact
 
 
-def allocate_claim_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).costs
+def allocate_claim_cost(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).costs
 
 
-def beneficiary_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).conditions
+def beneficiary_conditions(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).conditions
 
 
-def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder).coverage
+def mapping_coverage(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return model(spark, folder, params).coverage
 
 
 # Marts, each stored as a table
-def patient_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return replace_table(model(spark, folder).scores, "marts", "mart_patient_risk_scores")
+def patient_risk_scores(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return replace_table(model(spark, folder, params).scores, "marts", "mart_patient_risk_scores")
 
 
-def risk_tier_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return replace_table(model(spark, folder).cohorts, "marts", "mart_risk_tier_cohorts")
+def risk_tier_cohorts(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return replace_table(model(spark, folder, params).cohorts, "marts", "mart_risk_tier_cohorts")
 
 
-def high_cost_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    return replace_table(model(spark, folder).high_cost, "marts", "mart_high_cost_conditions")
+def high_cost_conditions(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return replace_table(model(spark, folder, params).high_cost, "marts", "mart_high_cost_conditions")
 
 
-def diagnosis_category_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return replace_table(model(spark, folder).category_summary, "marts",
+def diagnosis_category_summary(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return replace_table(model(spark, folder, params).category_summary, "marts",
                          "mart_diagnosis_category_summary")
 
 
-def revenue_leakage_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return replace_table(model(spark, folder).leakage, "marts", "mart_revenue_leakage_flags")
+def revenue_leakage_flags(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return replace_table(model(spark, folder, params).leakage, "marts", "mart_revenue_leakage_flags")
 
 
-def weighted_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def weighted_risk_scores(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return m.weighted_scores(m.raw.hcc_weights)
 
 
-def cost_by_risk_tier(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def cost_by_risk_tier(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return marts.cost_by_risk_tier(m.scores, m.costs)
 
 
 # Reports
-def top_risk_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_risk_beneficiaries(model(spark, folder).scores)
+def top_risk_beneficiaries(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return reports.top_risk_beneficiaries(model(spark, folder, params).scores)
 
 
-def risk_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.risk_tier_distribution(model(spark, folder).scores)
+def risk_tier_distribution(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return reports.risk_tier_distribution(model(spark, folder, params).scores)
 
 
-def top_cost_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_cost_diagnoses(model(spark, folder).high_cost)
+def top_cost_diagnoses(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return reports.top_cost_diagnoses(model(spark, folder, params).high_cost)
 
 
-def top_spend_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_spend_categories(model(spark, folder).category_summary)
+def top_spend_categories(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return reports.top_spend_categories(model(spark, folder, params).category_summary)
 
 
-def leakage_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.leakage_candidates(model(spark, folder).leakage)
+def leakage_candidates(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return reports.leakage_candidates(model(spark, folder, params).leakage)
 
 
-def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.coverage_report(model(spark, folder).coverage)
+def coverage_report(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return reports.coverage_report(model(spark, folder, params).coverage)
 
 
-def top_risk_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_risk_cohorts(model(spark, folder).cohorts)
+def top_risk_cohorts(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return reports.top_risk_cohorts(model(spark, folder, params).cohorts)
 
 
-def leakage_rate_by_claim_type(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.leakage_rate_by_claim_type(model(spark, folder).leakage)
+def leakage_rate_by_claim_type(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return reports.leakage_rate_by_claim_type(model(spark, folder, params).leakage)
 
 
-def unmapped_icd9_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.unmapped_icd9_codes(model(spark, folder).translated)
+def unmapped_icd9_codes(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return reports.unmapped_icd9_codes(model(spark, folder, params).translated)
 
 
-def orphan_claim_detail(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def orphan_claim_detail(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return reports.orphan_claim_detail(m.inpatient, m.outpatient, m.carrier, m.beneficiaries)
 
 
@@ -174,24 +175,24 @@ def duplicate_claim_report(spark: SparkSession, folder: str) -> DataFrame:
                                           raw.claims_carrier)
 
 
-def claim_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def claim_id_collisions(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return reports.claim_id_collisions(m.inpatient, m.outpatient, m.carrier)
 
 
-def gem_ambiguity_report(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def gem_ambiguity_report(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return reports.gem_ambiguity_report(m.raw.gem_map, m.code_map)
 
 
-def hcc_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def hcc_conflict_report(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return reports.hcc_conflict_report(m.raw.hcc_crosswalk, m.hcc_map)
 
 
 # Data tests, shown on the instances the model layers declare
-def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_not_null(model(spark, folder).beneficiaries, "birth_date",
+def check_not_null(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return quality.check_not_null(model(spark, folder, params).beneficiaries, "birth_date",
                                   show=("beneficiary_id",))
 
 
@@ -199,8 +200,8 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_unique(read_tables(spark, folder).claims_carrier, "CLM_ID")
 
 
-def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_accepted_values(model(spark, folder).scores, "risk_tier",
+def check_accepted_values(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return quality.check_accepted_values(model(spark, folder, params).scores, "risk_tier",
                                          ("low", "medium", "high"))
 
 
@@ -209,60 +210,68 @@ def check_matches_regex(spark: SparkSession, folder: str) -> DataFrame:
                                        "DIAGNOSIS_CODE", quality.ICD10_PATTERN)
 
 
-def check_between(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_between(model(spark, folder).costs, "allocated_claim_cost", lo=0,
+def check_between(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return quality.check_between(model(spark, folder, params).costs, "allocated_claim_cost", lo=0,
                                  show=("claim_pk", "claim_type", "diagnosis_position"))
 
 
-def check_cost_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def check_cost_reconciliation(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return quality.check_cost_reconciliation(m.inpatient, m.outpatient, m.costs)
 
 
-def check_orphan_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def check_orphan_beneficiaries(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return quality.check_orphan_beneficiaries(m.fact, m.beneficiaries)
 
 
-def check_claim_count(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def check_claim_count(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return quality.check_claim_count(m.inpatient, m.outpatient, m.carrier, m.diagnoses)
 
 
-def check_allocation_sums(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_allocation_sums(model(spark, folder).costs)
+def check_allocation_sums(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return quality.check_allocation_sums(model(spark, folder, params).costs)
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Failure counts of every declared data test, over staged tables and a fact stored once."""
-    m = model(spark, folder)
-    m.store(warehouse.run_folder(spark))
-    return m.quality_report()
+def quality_report(spark: SparkSession, folder: str, params: Params = DEFAULT,
+                   layer: str | None = None) -> DataFrame:
+    """Failure counts of every declared data test, or of one layer's, over relations stored once.
+
+    Layers are ``seeds``, ``staging``, ``intermediate``, ``marts`` and ``tests``
+    (those that compare several relations).
+    """
+    m = model(spark, folder, params)
+    if layer in (None, "intermediate", "marts", "tests"):
+        m.store(warehouse.run_folder(spark))
+    if layer in (None, "marts"):
+        m.store_marts()
+    return m.quality_report(layer)
 
 
 # Approximate summaries
-def approx_code_patient_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_code_patient_counts(model(spark, folder).costs)
+def approx_code_patient_counts(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return approx.approx_code_patient_counts(model(spark, folder, params).costs)
 
 
-def approx_high_cost_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_high_cost_cutoff(model(spark, folder).costs)
+def approx_high_cost_cutoff(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return approx.approx_high_cost_cutoff(model(spark, folder, params).costs)
 
 
-def approx_category_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_category_patients(model(spark, folder).costs)
+def approx_category_patients(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return approx.approx_category_patients(model(spark, folder, params).costs)
 
 
 # Risk weights learned from paid amounts
-def fit_hcc_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
+def fit_hcc_coefficients(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
     return coefficients.fit_hcc_coefficients(m.fact, m.beneficiaries, m.inpatient, m.outpatient)
 
 
 # Whole-warehouse runs
-def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.build_warehouse(read_tables(spark, folder))
+def build_warehouse(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return warehouse.build_warehouse(read_tables(spark, folder), params)
 
 
-def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.publish_layers(model(spark, folder))
+def publish_layers(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return warehouse.publish_layers(model(spark, folder, params))

@@ -1,8 +1,8 @@
 """Learn a weight per V28 risk category from patients' HCC sets and yearly paid amounts.
 
 The default scores give every category a placeholder weight of
-1.0. This fits a linear model: a patient's relative yearly cost (paid amount
-per year of claims, over the mean of all staged beneficiaries) is explained
+1.0. This fits a linear model: a patient's relative yearly cost (inpatient
+and outpatient payments per year of claims, over the mean of all beneficiaries) is explained
 by an intercept plus one indicator per HCC the patient has. The coefficient
 of a category is its marginal relative cost, on the same scale as the
 placeholder weights, so the result can be passed to ``weighted_risk_scores``.
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.operators.enrich import hcc_rows
+from claimwise.plans.storage import stored_copy
 
 
 def yearly_paid(beneficiaries: DataFrame, inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
@@ -46,9 +47,10 @@ def fit_hcc_coefficients(fact: DataFrame, beneficiaries: DataFrame, inpatient: D
                     .select("beneficiary_id",
                             F.when(F.col("mean_paid") > 0, F.col("yearly_paid") / F.col("mean_paid"))
                              .otherwise(F.lit(0.0)).alias("label")))
-    sets = (hcc_rows(fact).select("beneficiary_id", F.col("cms_hcc_v28").alias("hcc_category"))
-                          .distinct()
-                          .join(beneficiaries.select("beneficiary_id"), "beneficiary_id", "left_semi"))
+    sets = stored_copy(
+        hcc_rows(fact).select("beneficiary_id", F.col("cms_hcc_v28").alias("hcc_category")).distinct()
+                      .join(beneficiaries.select("beneficiary_id"), "beneficiary_id", "left_semi"),
+        "patient-hccs")
     # One row per category (bounded by the crosswalk), so the global index is small.
     categories = sets.groupBy("hcc_category").agg(F.count(F.lit(1)).alias("patients"))
     categories = categories.withColumn(

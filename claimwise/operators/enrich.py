@@ -170,15 +170,18 @@ def beneficiary_conditions(fact: DataFrame) -> DataFrame:
     )
 
 
-def mapping_coverage(fact: DataFrame) -> DataFrame:
-    """Per claim type: diagnosis rows and the share reaching each lookup."""
-    grouped = fact.groupBy("claim_type").agg(
+def coverage_counts(fact: DataFrame) -> DataFrame:
+    """Per claim type: diagnosis rows, and how many of them reach each lookup."""
+    return fact.groupBy("claim_type").agg(
         F.count(F.lit(1)).alias("diagnosis_rows"),
         F.count_if(F.col("has_icd9_to_icd10_map")).alias("mapped_to_icd10_rows"),
         F.count_if(F.col("has_ccsr_match")).alias("ccsr_matched_rows"),
         F.count_if(F.col("has_hcc_match")).alias("hcc_matched_rows"),
     )
-    return grouped.select(
+
+
+def coverage_rates(counts: DataFrame) -> DataFrame:
+    return counts.select(
         "claim_type", "diagnosis_rows", "mapped_to_icd10_rows", "ccsr_matched_rows",
         "hcc_matched_rows",
         rounded_rate("mapped_to_icd10_rows", "diagnosis_rows", 6).alias("icd9_to_icd10_map_rate"),
@@ -187,6 +190,11 @@ def mapping_coverage(fact: DataFrame) -> DataFrame:
     ).orderBy("claim_type")
 
 
+def mapping_coverage(fact: DataFrame) -> DataFrame:
+    """Per claim type: diagnosis rows and the share reaching each lookup."""
+    return coverage_rates(coverage_counts(fact))
+
+
 def hcc_rows(fact: DataFrame) -> DataFrame:
     """Rows that carry a risk category: matched, with a non-blank V28 value."""
     return fact.where(F.col("has_hcc_match") & is_filled("cms_hcc_v28"))

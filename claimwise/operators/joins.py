@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MAX_HOT_KEYS = 10_000
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
@@ -47,9 +50,11 @@ def spread_left_join(big: DataFrame, small: DataFrame, key: str, spread_by: str,
     A key with more than ``hot_rows`` rows in ``big`` is hot. Its rows are
     spread over ``buckets`` salts by a hash of ``spread_by`` (deterministic, so
     a re-run task gets the same salt), and its ``small`` row is copied once per
-    salt. Other keys keep salt 0 and join as usual. The hot-key list holds at
-    most ``rows(big) / hot_rows`` keys, which bounds the broadcast.
+    salt. Other keys keep salt 0 and join as usual. ``hot_rows`` is raised with
+    the size of ``big`` so that the broadcast list of hot keys never holds more
+    than ``MAX_HOT_KEYS``. ``big`` is read several times, so pass a stored table.
     """
+    hot_rows = max(hot_rows, big.count() // MAX_HOT_KEYS)
     hot = (big.groupBy(key).count().where(F.col("count") > hot_rows)
               .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")))
     hot = F.broadcast(hot)

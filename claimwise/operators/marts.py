@@ -17,6 +17,7 @@ from claimwise.config import DEFAULT, Params
 from claimwise.functions.columns import hash_key, sorted_list
 from claimwise.operators.enrich import hcc_rows
 from claimwise.operators.joins import bounded_broadcast, spread_left_join
+from claimwise.plans.storage import stored_copy
 
 SCORE = "decimal(38,10)"
 MONEY = "decimal(38,6)"
@@ -176,7 +177,7 @@ def high_cost_conditions(costs: DataFrame, params: Params = DEFAULT) -> DataFram
     one partition; the input there is one row per code (bounded by the code
     systems), not per claim.
     """
-    per_code = cost_per_code(costs)
+    per_code = stored_copy(cost_per_code(costs), "cost-per-code")
     cutoff = continuous_percentile(per_code, "total_allocated_cost", params.high_cost_percentile)
     rank = F.dense_rank().over(Window.orderBy(F.col("total_allocated_cost").desc()))
     return per_code.crossJoin(F.broadcast(cutoff)).select(
@@ -222,7 +223,7 @@ def revenue_leakage_flags(fact: DataFrame, params: Params = DEFAULT) -> DataFram
     """
     hcc = F.when(F.col("has_hcc_match") & (F.coalesce(F.col("cms_hcc_v28"), F.lit("")) != ""),
                  F.col("cms_hcc_v28"))
-    claims = fact.groupBy("claim_pk", "claim_type").agg(
+    claims = stored_copy(fact.groupBy("claim_pk", "claim_type").agg(
         F.min("claim_id").alias("claim_id"),
         F.min("beneficiary_id").alias("beneficiary_id"),
         F.min("claim_from_date").alias("claim_from_date"),
@@ -231,9 +232,9 @@ def revenue_leakage_flags(fact: DataFrame, params: Params = DEFAULT) -> DataFram
         F.count_if(F.col("has_icd9_to_icd10_map")).alias("mapped_rows"),
         F.count_if(F.col("has_hcc_match")).alias("hcc_matched_rows"),
         F.collect_set(hcc).alias("_type_hccs"),
-    )
-    # The patient history is read off the claim-level rows (each claim's set
-    # exploded, then de-duplicated per patient), so the fact is scanned once.
+    ), "claim-hccs")
+    # The patient history, the list of busy patients and the result all read
+    # the stored claim-level rows, so the fact is built once.
     history = (claims.select("beneficiary_id", F.explode("_type_hccs").alias("hcc"))
                      .groupBy("beneficiary_id").agg(F.collect_set("hcc").alias("_history")))
     claim_set = F.array_distinct(F.flatten(F.collect_list("_type_hccs")

@@ -64,10 +64,3 @@ def first_rows(df: DataFrame, rule: WinnerRule, text: bool = True) -> DataFrame:
     """
     w = Window.partitionBy(*[F.col(k) for k in rule.keys]).orderBy(*rule.window_order(text))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def winners_by_aggregation(df: DataFrame, rule: WinnerRule, payload: Sequence[str]) -> DataFrame:
-    """Same result as ``first_rows`` for a text rule, computed as a grouped maximum."""
-    return (df.groupBy(*rule.keys)
-              .agg(F.max(rule.winner_struct(payload)).alias("_w"))
-              .select("_w.row.*"))

@@ -139,12 +139,14 @@ def duplicate_claim_keys(raw: DataFrame, claim_type: str) -> DataFrame:
     segmented = "SEGMENT" in cols
     clean = raw.select(*all_text(cols))
     rule: WinnerRule = claim_rule(cols, segmented)
-    grouped = clean.groupBy("DESYNPUF_ID", "CLM_ID").agg(
+    key = ["DESYNPUF_ID", "CLM_ID"]
+    repeated = clean.groupBy(*key).count().where(F.col("count") >= 2).select(*key)
+    grouped = clean.join(repeated, key, "left_semi").groupBy(*key).agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_distinct(*[F.col(c) for c in cols]).alias("distinct_rows"),
         F.max(rule.winner_struct(["SEGMENT", "CLM_THRU_DT"] if segmented else ["CLM_THRU_DT"]))
          .alias("_kept"))
-    return grouped.where(F.col("raw_rows") >= 2).select(
+    return grouped.select(
         F.lit(claim_type).alias("claim_type"),
         F.col("DESYNPUF_ID").alias("beneficiary_id"), F.col("CLM_ID").alias("claim_id"),
         "raw_rows", "distinct_rows",

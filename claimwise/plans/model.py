@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT, Params
 from claimwise.operators import enrich, marts, quality, staging
+from claimwise.plans.storage import stored_copy
 from claimwise.sources.tables import RawTables
 
 
@@ -138,6 +139,11 @@ class ClaimsModel:
         self.store_staging(f"{folder.rstrip('/')}/staging")
         self.store_fact(f"{folder.rstrip('/')}/diagnosis_fact")
 
+    def store_marts(self) -> None:
+        """Store each mart once; later reads, such as several data tests, use the copies."""
+        for name in ("scores", "cohorts", "high_cost", "category_summary", "leakage"):
+            self.__dict__[name] = stored_copy(getattr(self, name), name.replace("_", "-"))
+
     @cached_property
     def costs(self) -> DataFrame:
         return enrich.allocate_claim_cost(self.fact)
@@ -222,6 +228,13 @@ class ClaimsModel:
     def quality_report(self, layer: str | None = None,
                        relations: dict[str, DataFrame] | None = None) -> DataFrame:
         rels = {"icd9_to_icd10_gem": self.raw.gem_map}
-        rels.update(relations or {**self.staging_relations(), **self.intermediate_relations(),
-                                  **self.mart_relations()})
-        return quality.quality_report(rels, self.custom_tests(), layer)
+        if relations is not None:
+            rels.update(relations)
+        else:  # only the layers that are tested are built
+            layers = {"staging": self.staging_relations, "intermediate": self.intermediate_relations,
+                      "marts": self.mart_relations}
+            for name, build in layers.items():
+                if layer in (None, name):
+                    rels.update(build())
+        custom = self.custom_tests() if layer in (None, "tests") else {}
+        return quality.quality_report(rels, custom, layer)

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.session import warehouse_dir
+from claimwise.session import shared_dir, warehouse_dir
 
 
 def table_path(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> str:
@@ -31,6 +31,13 @@ def replace_table(df: DataFrame, namespace: str, name: str, root: str | None = N
     return spark.read.parquet(path)
 
 
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder, for results that read it several times."""
+    path = f"{shared_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def current_path(spark: SparkSession, namespace: str, name: str) -> str:
     """Folder of the version that table ``namespace.name`` points to."""
     described = spark.sql(f"DESCRIBE FORMATTED `{namespace}`.`{name}`")
