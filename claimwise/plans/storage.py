@@ -25,10 +25,32 @@ def replace_table(df: DataFrame, namespace: str, name: str, root: str | None = N
     spark = df.sparkSession
     path = f"{table_path(spark, namespace, name, root)}/version-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    stored = spark.read.parquet(path)
+    table = f"`{namespace}`.`{name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
-    return spark.read.parquet(path)
+    if spark.catalog.tableExists(table) and spark.table(table).schema == stored.schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=path, source="parquet")
+    return stored
+
+
+def publish_view(df: DataFrame, namespace: str, name: str, root: str | None = None,
+                 stored_at: str | None = None) -> DataFrame:
+    """Make ``df`` readable as the permanent view ``namespace.name``.
+
+    The view selects the columns of ``df`` from the Parquet folder
+    ``stored_at``, which holds the same rows; without one, ``df`` is stored first.
+    """
+    spark = df.sparkSession
+    if stored_at is None:
+        stored_at = f"{table_path(spark, namespace, name, root)}/version-{uuid.uuid4().hex}"
+        df.write.parquet(stored_at)
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {columns} FROM parquet.`{stored_at}`")
+    return spark.table(f"`{namespace}`.`{name}`")
 
 
 def stored_copy(df: DataFrame, label: str) -> DataFrame:

@@ -43,15 +43,30 @@ def _blank_all(df: DataFrame) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
-def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True,
+def _one_record_per_line(spark: SparkSession, path: str) -> bool:
+    """True when no quoted cell holds a line break, so a file can be cut at any line.
+
+    A line with an odd number of quotes opens or closes such a cell. Lines of
+    white space alone also say no, since the line-wise parser skips them.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    blank = (line != "") & (F.regexp_replace(line, r"\s", "") == "")
+    return spark.read.text(path).where((quotes % 2 == 1) | blank).isEmpty()
+
+
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool | None = None,
                  encoding: str = "UTF-8") -> DataFrame:
     """Read a headed CSV entirely as text.
 
     Quoted cells may hold commas, doubled quotes and line breaks. Blank cells
     become ''; the literal ``NA`` stays text. A byte-order mark does not
-    survive header normalisation. ``multi_line=False`` lets Spark split large
-    files across tasks when no quoted cell holds a line break.
+    survive header normalisation. Large files are split across tasks unless a
+    quoted cell holds a line break; ``multi_line`` says so when it is known,
+    which saves a pass over the text.
     """
+    if multi_line is None:
+        multi_line = encoding != "UTF-8" or not _one_record_per_line(spark, path)
     df = (spark.read.option("header", True).option("inferSchema", False)
                .option("multiLine", multi_line).option("quote", '"').option("escape", '"')
                .option("encoding", encoding).option("mode", "PERMISSIVE")

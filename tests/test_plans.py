@@ -49,3 +49,9 @@ def test_allocation_shuffles_narrow_rows(spark, folder):
     plan = jobs.model(spark, folder).costs._jdf.queryExecution().optimizedPlan().toString()
     window_line = [line for line in plan.splitlines() if "Window [count(1)" in line][0]
     assert "ccsr_category_2" not in window_line and "rxhcc_v05" not in window_line
+
+
+@pytest.mark.parametrize("relation", ["leakage", "high_cost"])
+def test_result_reads_stored_rows_instead_of_building_the_fact_again(spark, folder, relation):
+    plan = getattr(jobs.model(spark, folder), relation)._jdf.queryExecution().optimizedPlan().toString()
+    assert "ICD9_DGNS_CD" not in plan

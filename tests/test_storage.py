@@ -1,7 +1,8 @@
-"""Replacing a stored table leaves results of the version before readable."""
+"""Stored tables and views: earlier results stay readable, and each layer has its namespace."""
 
 from __future__ import annotations
 
+from claimwise import jobs
 from claimwise.plans.storage import current_path, replace_table
 
 
@@ -11,3 +12,22 @@ def test_held_result_survives_a_second_run(spark):
     replace_table(spark.range(7), "storage_test", "numbers")
     assert (held.count(), spark.table("storage_test.numbers").count()) == (5, 7)
     assert current_path(spark, "storage_test", "numbers") != first
+
+
+def test_replaced_table_may_change_its_columns(spark):
+    replace_table(spark.range(5), "storage_test", "reshaped")
+    replace_table(spark.range(3).selectExpr("id", "id + 1 AS next"), "storage_test", "reshaped")
+    assert spark.table("storage_test.reshaped").columns == ["id", "next"]
+
+
+def test_each_layer_is_readable_by_name(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    published = jobs.publish_layers(spark, folder).collect()
+    assert {(r.layer, r.kind) for r in published} == {
+        ("staging", "view"), ("intermediate", "view"), ("marts", "table")}
+    for row in published:
+        assert spark.table(f"{row.layer}.{row.relation_name}").count() == row.row_count
+    for name, job in (("int_claims_with_diagnoses", jobs.claim_diagnoses), ("int_claims_with_ccs", jobs.attach_ccsr)):
+        view, expected = spark.table(f"intermediate.{name}"), job(spark, folder)
+        assert view.columns == expected.columns
+        assert view.exceptAll(expected).isEmpty() and expected.exceptAll(view).isEmpty()
