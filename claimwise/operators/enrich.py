@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT, Params
-from claimwise.functions.columns import blank, is_filled, parse_int, rounded_rate, sorted_list
+from claimwise.functions.columns import is_filled, parse_int, rounded_rate, sorted_list
 from claimwise.operators.joins import lookup_join
 from claimwise.operators.ranking import WinnerRule, first_rows
 from claimwise.operators.staging import CARRIER_SLOTS, CCSR_COLUMNS, HCC_COLUMNS, INPATIENT_SLOTS
