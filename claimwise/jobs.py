@@ -10,10 +10,12 @@ the previous one.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.config import DEFAULT, Params
-from claimwise.operators import approx, coefficients, marts, quality, reports
+from claimwise.operators import analyses, approx, backtest, coefficients, marts, quality, reports
 from claimwise.plans import warehouse
 from claimwise.plans.model import ClaimsModel
 from claimwise.plans.storage import replace_table
@@ -268,7 +270,56 @@ def fit_hcc_coefficients(spark: SparkSession, folder: str, params: Params = DEFA
     return coefficients.fit_hcc_coefficients(m.fact, m.beneficiaries, m.inpatient, m.outpatient)
 
 
+def hcc_weight_backtest(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
+    m.store(warehouse.run_folder(spark))
+    return backtest.hcc_weight_backtest(m.fact, m.inpatient, m.outpatient, m.scores)
+
+
+# Patients, providers and risk models
+def chronic_condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.chronic_condition_prevalence(read_tables(spark, folder).beneficiary_years)
+
+
+def condition_comorbidity(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return analyses.condition_comorbidity(model(spark, folder, params).with_ccsr)
+
+
+def hcc_model_transition(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return analyses.hcc_model_transition(model(spark, folder, params).fact)
+
+
+def hcc_recapture_gaps(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return analyses.hcc_recapture_gaps(model(spark, folder, params).fact)
+
+
+def inpatient_readmissions(spark: SparkSession, folder: str, params: Params = DEFAULT,
+                           window_days: int = 30) -> DataFrame:
+    return analyses.inpatient_readmissions(model(spark, folder, params).inpatient, window_days)
+
+
+def provider_cost_profile(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
+    m.store_staging(warehouse.run_folder(spark))
+    return analyses.provider_cost_profile(m.inpatient, m.outpatient, m.carrier, m.fact, params)
+
+
+def parameter_impact(spark: SparkSession, folder: str, params: Params = DEFAULT,
+                     other: Params | None = None) -> DataFrame:
+    """Patients and codes that change class under ``other``; by default, under stricter bounds."""
+    other = other or replace(params, risk_tier_low=2.0, risk_tier_medium=3.0, risk_tier_high=5.0,
+                             high_cost_percentile=0.95)
+    m = model(spark, folder, params)
+    return analyses.parameter_impact(m.fact, m.beneficiaries, m.coefficients, params, other,
+                                     m.lookup_bounds["hcc"])
+
+
 # Whole-warehouse runs
+def build_layer(spark: SparkSession, folder: str, params: Params = DEFAULT,
+                layer: str = "marts") -> DataFrame:
+    return warehouse.build_layer(model(spark, folder, params), layer)
+
+
 def build_warehouse(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     return warehouse.build_warehouse(read_tables(spark, folder), params)
 

@@ -130,14 +130,16 @@ ALLOCATION_COLUMNS = ("claim_pk", "claim_id", "beneficiary_id", "claim_type", "c
                       "cms_hcc_v28", "claim_payment_amount")
 
 
-def allocate_claim_cost(fact: DataFrame) -> DataFrame:
+def allocate_claim_cost(fact: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Split each claim's payment equally over the diagnosis rows sharing its key.
 
+    ``also`` names further columns of the fact to carry along.
+
     The count runs over a window on ``claim_pk`` after projecting the few
     columns needed, so the one shuffle moves narrow rows. Claim keys are
     unique per claim, so the window is not skewed by busy patients.
     """
-    narrow = fact.select(*ALLOCATION_COLUMNS)
+    narrow = fact.select(*ALLOCATION_COLUMNS, *also)
     count = F.count(F.lit(1)).over(Window.partitionBy("claim_pk"))
     return (narrow.withColumn("diagnosis_count_in_claim", count)
                   .withColumn("allocated_claim_cost",

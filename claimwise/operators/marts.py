@@ -80,6 +80,14 @@ def patient_risk_scores(fact: DataFrame, beneficiaries: DataFrame, coefficients:
                    params)
 
 
+def patient_totals(fact: DataFrame, beneficiaries: DataFrame, coefficients: DataFrame,
+                   params: Params = DEFAULT, weight_rows: int | None = None) -> DataFrame:
+    """The exact decimal ``total`` score of each staged beneficiary, for setting tiers."""
+    profile = patient_hcc_profile(fact, coefficients, params, weight_rows)
+    return _scores(profile, beneficiaries, params, keep_decimal=True).select(
+        "beneficiary_id", F.col("_total_exact").alias("total"))
+
+
 def _scores(profile: DataFrame, beneficiaries: DataFrame, params: Params,
             keep_decimal: bool = False) -> DataFrame:
     demo = beneficiaries.select(

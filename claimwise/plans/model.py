@@ -181,38 +181,43 @@ class ClaimsModel:
     def leakage(self) -> DataFrame:
         return marts.revenue_leakage_flags(self.fact, self.params)
 
-    # Layers, by published relation name
-    def staging_relations(self) -> dict[str, DataFrame]:
-        return {
-            "stg_beneficiaries": self.beneficiaries,
-            "stg_claims_inpatient": self.inpatient,
-            "stg_claims_outpatient": self.outpatient,
-            "stg_claims_carrier": self.carrier,
-            "stg_icd10_codes": self.icd10_codes,
-            "stg_ccs_mappings": self.ccsr_map,
-            "stg_hcc_mappings": self.hcc_map,
-            "stg_hcc_coefficients": self.coefficients,
-        }
-
-    def intermediate_relations(self) -> dict[str, DataFrame]:
-        return {
-            "int_icd9_to_icd10_map": self.code_map,
-            "int_claims_with_diagnoses": self.diagnoses,
-            "int_claims_with_ccs": self.with_ccsr,
-            "int_claims_with_hcc": self.fact,
-            "int_claim_cost_by_diagnosis": self.costs,
-            "int_beneficiary_conditions": self.conditions,
-            "int_mapping_coverage_by_claim_type": self.coverage,
-        }
-
-    def mart_relations(self) -> dict[str, DataFrame]:
-        return {
-            "mart_patient_risk_scores": self.scores,
-            "mart_risk_tier_cohorts": self.cohorts,
-            "mart_high_cost_conditions": self.high_cost,
-            "mart_diagnosis_category_summary": self.category_summary,
-            "mart_revenue_leakage_flags": self.leakage,
-        }
+    # Layers: published relation names and the attributes that hold them
+    LAYERS = {
+        "staging": {
+            "stg_beneficiaries": "beneficiaries",
+            "stg_claims_inpatient": "inpatient",
+            "stg_claims_outpatient": "outpatient",
+            "stg_claims_carrier": "carrier",
+            "stg_icd10_codes": "icd10_codes",
+            "stg_ccs_mappings": "ccsr_map",
+            "stg_hcc_mappings": "hcc_map",
+            "stg_hcc_coefficients": "coefficients",
+        },
+        "intermediate": {
+            "int_icd9_to_icd10_map": "code_map",
+            "int_claims_with_diagnoses": "diagnoses",
+            "int_claims_with_ccs": "with_ccsr",
+            "int_claims_with_hcc": "fact",
+            "int_claim_cost_by_diagnosis": "costs",
+            "int_beneficiary_conditions": "conditions",
+            "int_mapping_coverage_by_claim_type": "coverage",
+        },
+        "marts": {
+            "mart_patient_risk_scores": "scores",
+            "mart_risk_tier_cohorts": "cohorts",
+            "mart_high_cost_conditions": "high_cost",
+            "mart_diagnosis_category_summary": "category_summary",
+            "mart_revenue_leakage_flags": "leakage",
+        },
+    }
+
+    def relations(self, layer: str) -> dict[str, DataFrame]:
+        return {name: getattr(self, attribute) for name, attribute in self.LAYERS[layer].items()}
+
+    def use_stored(self, layer: str) -> None:
+        """Read the relations of ``layer`` from the catalog; call it before anything later is read."""
+        for name, attribute in self.LAYERS[layer].items():
+            self.__dict__[attribute] = self.spark.table(f"`{layer}`.`{name}`")
 
     def custom_tests(self) -> dict[str, DataFrame]:
         return {
@@ -231,10 +236,8 @@ class ClaimsModel:
         if relations is not None:
             rels.update(relations)
         else:  # only the layers that are tested are built
-            layers = {"staging": self.staging_relations, "intermediate": self.intermediate_relations,
-                      "marts": self.mart_relations}
-            for name, build in layers.items():
+            for name in self.LAYERS:
                 if layer in (None, name):
-                    rels.update(build())
+                    rels.update(self.relations(name))
         custom = self.custom_tests() if layer in (None, "tests") else {}
         return quality.quality_report(rels, custom, layer)

@@ -37,11 +37,12 @@ def replace_table(df: DataFrame, namespace: str, name: str, root: str | None = N
 
 
 def publish_view(df: DataFrame, namespace: str, name: str, root: str | None = None,
-                 stored_at: str | None = None) -> DataFrame:
+                 stored_at: str | None = None, origin: str = "") -> DataFrame:
     """Make ``df`` readable as the permanent view ``namespace.name``.
 
     The view selects the columns of ``df`` from the Parquet folder
     ``stored_at``, which holds the same rows; without one, ``df`` is stored first.
+    ``origin`` notes what the rows were made from (see ``is_published``).
     """
     spark = df.sparkSession
     if stored_at is None:
@@ -49,10 +50,20 @@ def publish_view(df: DataFrame, namespace: str, name: str, root: str | None = No
         df.write.parquet(stored_at)
     columns = ", ".join(f"`{c}`" for c in df.columns)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {columns} FROM parquet.`{stored_at}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` TBLPROPERTIES ('origin' = '{origin}') "
+              f"AS SELECT {columns} FROM parquet.`{stored_at}`")
     return spark.table(f"`{namespace}`.`{name}`")
 
 
+def is_published(spark: SparkSession, namespace: str, name: str, origin: str) -> bool:
+    """Whether the view ``namespace.name`` exists and was made from ``origin``."""
+    view = f"`{namespace}`.`{name}`"
+    if not (spark.catalog.databaseExists(namespace) and spark.catalog.tableExists(view)):
+        return False
+    properties = {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}
+    return properties.get("origin") == origin
+
+
 def stored_copy(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared folder, for results that read it several times."""
     path = f"{shared_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = (
     "beneficiary_summary",
+    "beneficiary_years",
     "claims_inpatient",
     "claims_outpatient",
     "claims_carrier",
@@ -40,6 +41,10 @@ class RawTables:
     def beneficiary_summary(self) -> DataFrame:
         return self.table("beneficiary_summary")
 
+    @property
+    def beneficiary_years(self) -> DataFrame:
+        return self.table("beneficiary_years")
+
     @property
     def claims_inpatient(self) -> DataFrame:
         return self.table("claims_inpatient")

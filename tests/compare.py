@@ -9,8 +9,9 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLE_NAMES = ("beneficiary_summary", "claims_inpatient", "claims_outpatient", "claims_carrier",
-                   "icd10_code_lines", "ccsr_mappings", "hcc_crosswalk", "gem_map", "hcc_weights")
+RAW_TABLE_NAMES = ("beneficiary_summary", "beneficiary_years", "claims_inpatient",
+                   "claims_outpatient", "claims_carrier", "icd10_code_lines", "ccsr_mappings",
+                   "hcc_crosswalk", "gem_map", "hcc_weights")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

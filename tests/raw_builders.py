@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from claimwise.operators import duckdb_reference as cols
+from claimwise.operators.analyses import CHRONIC_CONDITIONS
 from claimwise.sources.tables import RAW_TABLES, RawTables
 
 RAW_COLUMNS = {
     "beneficiary_summary": cols.BENEFICIARY_COLUMNS,
+    "beneficiary_years": ("DESYNPUF_ID", "SUMMARY_YEAR", "SP_STATE_CODE", "BENE_COUNTY_CD")
+                         + CHRONIC_CONDITIONS,
     "claims_inpatient": cols.INPATIENT_COLUMNS,
     "claims_outpatient": cols.OUTPATIENT_COLUMNS,
     "claims_carrier": cols.CARRIER_COLUMNS,

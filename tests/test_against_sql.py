@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from claimwise import jobs
+from claimwise.operators import analyses_reference as analyses
 from claimwise.operators import duckdb_reference as ref
 from tests.compare import compare, duckdb_over
 
@@ -62,6 +63,13 @@ PAIRS = {
     "check_allocation_sums": ref.CHECK_ALLOCATION_SUMS_SQL,
     "build_warehouse": ref.WAREHOUSE_MART_COUNTS_SQL,
     "publish_layers": ref.PUBLISHED_LAYERS_SQL,
+    "chronic_condition_prevalence": analyses.CHRONIC_CONDITION_PREVALENCE_SQL,
+    "condition_comorbidity": analyses.CONDITION_COMORBIDITY_SQL,
+    "hcc_model_transition": analyses.HCC_MODEL_TRANSITION_SQL,
+    "hcc_recapture_gaps": analyses.HCC_RECAPTURE_GAPS_SQL,
+    "inpatient_readmissions": analyses.INPATIENT_READMISSIONS_SQL,
+    "provider_cost_profile": analyses.PROVIDER_COST_PROFILE_SQL,
+    "parameter_impact": analyses.PARAMETER_IMPACT_SQL,
 }
 
 
