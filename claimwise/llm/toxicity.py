@@ -1,7 +1,8 @@
 """Toxicity from compression lengths under two zstandard dictionaries.
 
 A text is written as one fixed 16-byte code per word, of the word's first
-bytes, so that word forms of one stem share a code. Codes look random and only
+bytes, so that word forms of one stem share a code, apart from the bare stem.
+Punctuation is no part of a word. Codes look random and only
 compress where a dictionary holds them. The ordinary dictionary holds codes
 that are frequent in ordinary texts; the toxic one holds those too, and codes
 that stand out in toxic texts. The bytes by which a window gets shorter under
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from claimwise.llm.text_arrays import mix, range_hashes, text_slices
+from claimwise.llm.text_arrays import TextSlice, mix, range_hashes, text_slices
 
 STEM_BYTES = 7
 WINDOW_WORDS = 32
@@ -35,13 +36,17 @@ TOXIC_CODES = 2_000
 STANDS_OUT = 7.0
 LEAST_TEXTS = 4
 
+#: ASCII letters in lower case and digits stay, as do bytes of other letters; all else parts words.
+_WORD_BYTES = np.frombuffer(bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower(), np.uint8)
+
 
 def stem_codes(column: pa.Array) -> Iterator[np.ndarray]:
-    """One 64-bit code per word for every text, of the lower-case word's first bytes."""
+    """One 64-bit code per word for every text: its first bytes, and whether it goes on after them."""
     for part in text_slices(column):
-        part = part.lowered()
+        part = TextSlice(part.first, _WORD_BYTES[part.data], part.bounds)
         starts, ends, first = part.words()
         codes = range_hashes(part.byte_sums(), starts, np.minimum(ends, starts + STEM_BYTES))
+        codes += (ends > starts + STEM_BYTES).astype(np.uint64)
         for i in range(part.count):
             yield codes[first[i]:first[i + 1]]
 
