@@ -4,6 +4,9 @@ Filters two, three and four bytes wide slide over fixed-length windows, the
 strongest answer of each filter in a window goes to a softmax over languages,
 and a document's languages are averaged over all its windows. Training is plain
 numpy on a bounded sample of labelled texts; scoring runs in Arrow batches.
+
+The network can also learn what no language looks like, from scrambled copies
+of the same texts, and then rejects a text that is mostly like those.
 """
 
 from __future__ import annotations
@@ -24,7 +27,11 @@ WIDEST = 4
 #: Labelled texts per language that are used for training, about, and windows taken from each.
 SAMPLE_PER_LANGUAGE = 1_500
 WINDOWS_PER_TEXT = 2
-#: The code for texts without a single letter.
+#: A doubtful text is judged once more by pieces of so many bytes, so that a few odd words cannot decide alone ...
+PIECE = 24
+#: ... and rejected if this share of it looks scrambled. One piece more counts as readable, as short texts prove little.
+LEAST_SCRAMBLED = 0.7
+#: The code for texts without a single letter, and for those that look like no known language.
 UNDETERMINED = "und"
 
 
@@ -42,6 +49,32 @@ def cut_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return cut.astype(np.uint8), owner, sizes
 
 
+def varied(cut: np.ndarray, seed: int = 7) -> np.ndarray:
+    """Windows of which half are cut off early and an eighth is in capitals, as short and shouted texts are."""
+    random = np.random.default_rng(seed)
+    changed = cut.copy()
+    ends = random.integers(20, WINDOW, len(cut))
+    changed[(np.arange(WINDOW) >= ends[:, None]) & (np.arange(len(cut)) % 2 == 1)[:, None]] = 0
+    changed[((changed >= 97) & (changed <= 122)) & (np.arange(len(cut)) % 8 < 1)[:, None]] -= 32
+    return changed
+
+
+def scrambled(cut: np.ndarray, seed: int = 7) -> np.ndarray:
+    """Copies of windows whose letters no longer read as any language; all other bytes stay.
+
+    By turns, a window's letters change places, or become random lower-case
+    letters, random letters of both cases, or random bytes of letters beyond ASCII.
+    """
+    random = np.random.default_rng(seed)
+    letters = np.array([chr(i).isalpha() or i > 127 for i in range(256)])
+    kinds = [None, np.arange(97, 123), np.r_[65:91, 97:123], np.arange(128, 245)]
+    changed = cut.copy()
+    for i, row in enumerate(changed):
+        at, kind = np.flatnonzero(letters[row]), kinds[random.integers(len(kinds))]
+        row[at] = random.permutation(row[at]) if kind is None else random.choice(kind, len(at))
+    return changed
+
+
 @dataclass
 class ByteNetwork:
     """Byte vectors, filters (``WIDEST`` bytes each, narrower ones end in zeros) and the softmax layer."""
@@ -72,7 +105,7 @@ class ByteNetwork:
     def pooled(self, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The strongest answer of every filter in every window."""
         spread = self.vectors[cut]
-        places = WINDOW - WIDEST + 1
+        places = cut.shape[1] - WIDEST + 1
         patches = np.concatenate([spread[:, i:i + places] for i in range(WIDEST)], axis=2)
         answers = (patches.reshape(-1, patches.shape[2]) @ self.filters).reshape(len(cut), places, -1)
         return answers.max(axis=1) + self.offsets, answers
@@ -83,6 +116,13 @@ class ByteNetwork:
             found.append(_softmax(np.maximum(self.pooled(cut[i:i + batch])[0], 0) @ self.weights + self.biases))
         return np.concatenate(found)
 
+    def rejects(self, text: np.ndarray) -> bool:
+        """Whether most pieces of a text look like scrambled ones."""
+        cut = np.pad(np.pad(text, (0, -len(text) % PIECE)).reshape(-1, PIECE), ((0, 0), (0, WIDEST)))
+        sizes = np.minimum(len(text) - np.arange(len(cut)) * PIECE, PIECE)
+        found = self.probabilities(cut)[:, self.languages.index(UNDETERMINED)] @ sizes
+        return bool(found >= LEAST_SCRAMBLED * (len(text) + PIECE))
+
     def train(self, cut: np.ndarray, labels: np.ndarray, passes: int = 6, batch: int = 64, rate: float = 0.01,
               seed: int = 7) -> None:
         """Adam on cross-entropy; only the place where a filter answered most strongly gets a gradient."""
@@ -123,12 +163,14 @@ def _softmax(values: np.ndarray) -> np.ndarray:
 
 
 def train_network(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork:
+                  label_column: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE,
+                  rejecting: bool = False) -> ByteNetwork:
     """Train on about ``per_language`` texts of each language, chosen by a hash of the id.
 
     Rows without text or label are left out. At most ``WINDOWS_PER_TEXT``
-    windows of a text come to the driver. Without any labelled text, the
-    network knows ``und`` only.
+    windows of a text come to the driver. With ``rejecting``, ``und`` is one
+    more language, learned from scrambled windows. Without any labelled text,
+    the network knows ``und`` only.
     """
     rows = labelled.where(F.col(label_column).isNotNull() & (F.length(text_column) > 0))
     counts = {r[0]: r[1] for r in rows.groupBy(label_column).count().collect()}  # one row per language
@@ -151,10 +193,14 @@ def train_network(labelled: DataFrame, id_column: str = "doc_id", text_column: s
                      batch.column(1).take(pa.array(part.first + owner[taken]))], names=["cut", "label"])
 
     sample = chosen.mapInArrow(run, "cut binary, label string").orderBy("label", "cut").toPandas()
-    languages = sorted(counts)
-    cut = np.frombuffer(b"".join(sample["cut"]), dtype=np.uint8).reshape(-1, WINDOW)
+    cut, labels = np.frombuffer(b"".join(sample["cut"]), dtype=np.uint8).reshape(-1, WINDOW), sample["label"].to_numpy()
+    if rejecting:
+        cut = varied(cut)
+        copies = scrambled(cut)
+        cut, labels = np.concatenate([cut, copies]), np.concatenate([labels, np.full(len(copies), UNDETERMINED)])
+    languages = sorted({*counts, UNDETERMINED} if rejecting else counts)
     network = ByteNetwork.fresh(languages)
-    network.train(cut, np.searchsorted(languages, sample["label"]))
+    network.train(cut, np.searchsorted(languages, labels.astype(str)))
     return network
 
 
@@ -166,10 +212,13 @@ def identify(docs: DataFrame, network: ByteNetwork, text_column: str = "text", l
              score_column: str = "score") -> DataFrame:
     """Add the likeliest language of every whole text and its probability, averaged over the text's bytes.
 
-    A text that is null, empty or without a letter gets ``und`` and score 0.
+    A text that is null, empty or without a letter gets ``und`` and score 0. So
+    does one that a rejecting network finds more like scrambled text than like
+    all languages together, so mixtures of languages are safe.
     Other columns and rows stay; existing columns of the two names are replaced.
     """
     kept = docs.drop(language_column, score_column)
+    known = np.array([name != UNDETERMINED for name in network.languages])
     schema = StructType([*kept.schema.fields, StructField("_letters", StringType()),
                          StructField("_share", DoubleType())])
 
@@ -182,8 +231,14 @@ def identify(docs: DataFrame, network: ByteNetwork, text_column: str = "text", l
                 sums = np.zeros((part.count, len(network.languages)))
                 np.add.at(sums, owner, weighed)
                 sums /= np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
-                names += [network.languages[i] for i in sums.argmax(axis=1)]
-                shares += sums.max(axis=1).tolist()
+                rejected = np.zeros(part.count, dtype=bool)
+                if known.any() and not known.all():
+                    for i in np.flatnonzero(sums @ ~known > 0.5):
+                        rejected[i] = network.rejects(part.data[part.bounds[i]:part.bounds[i + 1]])
+                    sums[:, ~known] = 0
+                names += [UNDETERMINED if no else network.languages[i]
+                          for no, i in zip(rejected, sums.argmax(axis=1), strict=True)]
+                shares += np.where(rejected, 0, np.maximum(sums.max(axis=1), 1e-9)).tolist()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()),
                                               pa.array(shares, pa.float64())],
                                              names=[*batch.schema.names, "_letters", "_share"])
