@@ -10,11 +10,15 @@ at hand; sets near it take part in both.
 Equal sets count as one. In a long list every set is compared with a few hubs
 first, and later only with sets that these comparisons left unconnected, so a
 large family of near copies costs little more than one comparison per copy.
+Long lists that stay unconnected, such as texts made from one template, are cut
+into blocks, and every two blocks are compared in a task of their own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,12 @@ LARGEST_BOUNDARY = 60
 #: Lists up to this length are compared completely at once, longer ones with this many hubs first.
 SHORT_LIST, HUBS = 8, 4
 PAIRS_TOGETHER = 2_000
+#: Lists up to this length name their unconnected pairs one by one, longer ones are compared in blocks ...
+LISTED_PAIRS = 500
+#: ... of about so many sets and shingles.
+BLOCK_SETS, BLOCK_SHINGLES = 1_000, 1_000_000
+#: Shingles that are counted in one matrix product.
+COLUMNS = 2_048
 #: Text whose signatures meet in one range, on average.
 TEXT_PER_RANGE = 64 << 20
 
@@ -74,6 +84,15 @@ def prefix_length(size: np.ndarray, shared: int) -> np.ndarray:
     return np.minimum(size, size - -(-LEAST_PERCENT * size // 100) + shared)
 
 
+def leading_length(size: np.ndarray, shared: int) -> np.ndarray:
+    """Like ``prefix_length``, but for a partner that is at least as large.
+
+    Two similar sets share so much of the smaller one that their first common
+    shingles stand this early in it.
+    """
+    return np.minimum(size, size - -(-2 * LEAST_PERCENT * size // (100 + LEAST_PERCENT)) + shared)
+
+
 def boundary(sizes: dict[int, int]) -> int:
     """The largest set size for which pairs are enumerated, at the least total cost."""
     at = np.arange(LARGEST_BOUNDARY + 2)
@@ -109,7 +128,10 @@ def _rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _signatures(hashes: np.ndarray, first: np.ndarray, rarity: np.ndarray, small: int):
-    """Signature hashes with the set each comes from: pairs of rare shingles for small sets, single ones for large."""
+    """Signature hashes, the set each comes from, and whether it can meet a larger set there.
+
+    Signatures are pairs of rare shingles for small sets and single ones for large sets.
+    """
     sizes = np.diff(first)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     cell = (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
@@ -118,7 +140,7 @@ def _signatures(hashes: np.ndarray, first: np.ndarray, rarity: np.ndarray, small
     nth = np.arange(len(ordered)) - first[owner]
     listed = -(-LEAST_PERCENT * (small + 1) // 100)
     single = (nth < prefix_length(sizes, 1)[owner]) & (sizes[owner] >= listed)
-    found, sets = [ordered[single]], [owner[single]]
+    found, sets, leads = [ordered[single]], [owner[single]], [(nth < leading_length(sizes, 1)[owner])[single]]
     few = np.flatnonzero((sizes <= small) & (sizes > 1))
     reach = prefix_length(sizes[few], 2)
     for j in range(1, int(reach.max()) if len(few) else 0):
@@ -126,7 +148,8 @@ def _signatures(hashes: np.ndarray, first: np.ndarray, rarity: np.ndarray, small
         for i in range(j):
             found.append(mix(ordered[first[own] + i] * np.uint64(BASE) + ordered[first[own] + j]))
             sets.append(own)
-    return np.concatenate(found), np.concatenate(sets)
+            leads.append(j < leading_length(sizes[own], 2))
+    return np.concatenate(found), np.concatenate(sets), np.concatenate(leads)
 
 
 def _similar_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -138,24 +161,30 @@ def _distinct_pairs(pairs: list[np.ndarray]) -> np.ndarray:
 
 
 def _candidates(table: pa.Table) -> pa.Table:
-    """Sets to compare from all lists of one range; long lists are kept for a second look."""
+    """Sets to compare from all lists of one range; long lists are kept for a second look.
+
+    The smaller of two similar sets leads in some list that both are in, so
+    pairs and lists without a leading set need no comparison.
+    """
     read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
     hashes, sets, sizes = read("hashes", np.uint64), read("sets", np.int64), read("sizes", np.int32)
+    leads = read("leads", np.bool_)
     order = np.lexsort((sets, hashes))
-    hashes, sets, sizes = hashes[order], sets[order], sizes[order]
+    hashes, sets, sizes, leads = hashes[order], sets[order], sizes[order], leads[order]
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (sets[1:] != sets[:-1])
-    hashes, sets, sizes = hashes[new], sets[new], sizes[new]
+    hashes, sets, sizes, leads = hashes[new], sets[new], sizes[new], leads[new]
     begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     lengths = np.diff(np.append(begins, len(hashes)))
     pairs = []
     for i in range(SHORT_LIST - 1):  # the i-th set of every short list with all that follow
         for j in range(i + 1, SHORT_LIST):
             at = begins[(lengths > j) & (lengths <= SHORT_LIST)]
-            fits = _similar_size(sizes[at + i], sizes[at + j])
+            fits = _similar_size(sizes[at + i], sizes[at + j]) & (leads[at + i] | leads[at + j])
             pairs.append(np.stack([sets[at + i][fits], sets[at + j][fits]], axis=1))
     families: dict[int, list[np.ndarray]] = {}
-    for begin, length in zip(begins[lengths > SHORT_LIST], lengths[lengths > SHORT_LIST], strict=True):
+    long = (lengths > SHORT_LIST) & np.logical_or.reduceat(leads, begins)
+    for begin, length in zip(begins[long], lengths[long], strict=True):
         both = np.stack([sets[begin:begin + length], sizes[begin:begin + length]], axis=1)
         families.setdefault(int(sets[begin]), []).append(both)
     kept = []
@@ -175,18 +204,68 @@ def _candidates(table: pa.Table) -> pa.Table:
 
 
 def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one long list whose sets are not connected yet."""
+    """Pairs of each list whose sets are not connected yet."""
     for batch in batches:
-        pairs = []
         for row in batch.column(0):
+            pairs = []
             sets, sizes, labels = (np.array(x) for x in zip(*[
                 (m["set"], m["size"], m["label"]) for m in row.as_py()], strict=True))
             kinds, which, counts = np.unique(labels, return_inverse=True, return_counts=True)
             for i in np.flatnonzero(which != counts.argmax()) if len(kinds) > 1 else []:
                 others = (which != which[i]) & _similar_size(sizes[i], sizes)
                 pairs.append(np.stack([np.minimum(sets[i], sets[others]), np.maximum(sets[i], sets[others])], axis=1))
-        a, b = _distinct_pairs(pairs).T
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            a, b = _distinct_pairs(pairs).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def _joined(table: pa.Table) -> pa.Table:
+    """Links that connect all similar sets of one task, from a matrix of how many shingles every two share."""
+    keys, parts = table["key"].to_numpy(), list(shingle_sets(table["text"].combine_chunks()))
+    sizes = np.concatenate([np.diff(first) for _, _, first in parts])
+    _, column, counts = np.unique(np.concatenate([hashes for _, hashes, _ in parts]),
+                                  return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sizes)), sizes), counts[column] > 1
+    column, owner = (np.cumsum(counts > 1) - 1)[column[common]], owner[common]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    both = np.zeros((len(sizes), len(sizes)), dtype=np.int64)
+    for start in range(0, int((counts > 1).sum()), COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        cells = np.zeros((len(sizes), COLUMNS), dtype=np.float32)
+        cells[owner[low:high], column[low:high] - start] = 1
+        both += (cells @ cells.T).astype(np.int64)
+    similar = 100 * both >= LEAST_PERCENT * (sizes[:, None] + sizes - both)
+    group, links = np.arange(len(sizes)), []
+    for i, row in enumerate(similar):
+        near = np.flatnonzero(row)
+        others, at = np.unique(group[near], return_index=True)
+        new = others != group[i]
+        links += [(keys[i], keys[j]) for j in near[at[new]]]  # one link for every group that joins
+        group[np.isin(group, others[new])] = group[i]
+    a, b = np.sort(np.array(links, dtype=np.int64).reshape(-1, 2), axis=1).T
+    return pa.table({"a": a, "b": b})
+
+
+def _block_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between unconnected sets of long lists (``list``, ``set``, ``size``, ``loose``), block by block.
+
+    Sets that are not ``loose`` are connected with each other already. Sizes are
+    cut into classes so wide that similar sets are in the same or in adjacent ones.
+    """
+    kind = ["list", "class", "loose"]
+    width = math.log(101 / LEAST_PERCENT)
+    members = members.withColumn("class", F.floor(F.log("size") / width))
+    blocks = members.groupBy(kind).agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    dealt = members.join(blocks, kind).select("list", "set", F.struct(
+        "class", "loose", F.pmod(F.xxhash64("set"), "blocks").alias("nth")).alias("block"))
+    every = blocks.select(*kind, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("nth"))
+    one, two = (every.select("list", F.struct("class", "loose", "nth").alias(name)) for name in "xy")
+    tasks = one.join(two, "list").where("x <= y and y.class - x.class <= 1 and (x.loose or y.loose)")
+    needed = tasks.select("list", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block")).join(
+        dealt, ["list", "block"]).select("list", "x", "y", F.col("set").alias("key"))
+    rows = needed.join(texts.hint("shuffle_hash"), "key").select("list", "x", "y", "key", "text")
+    return stored(rows.groupBy("list", "x", "y").applyInArrow(_joined, "a long, b long"), "links")
 
 
 def _verified(table: pa.Table) -> pa.Table:
@@ -256,7 +335,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, hashes, first in shingle_sets(batch.column(0)):
-                found, owner = _signatures(hashes, first, rarity, small)
+                found, owner, leads = _signatures(hashes, first, rarity, small)
                 part = ((mix(found) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 cuts = np.searchsorted(part[order], np.arange(ranges + 1))
@@ -264,10 +343,11 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 full = np.flatnonzero(np.diff(cuts))
                 pack = lambda values, cuts=cuts, full=full: pa.array(
                     [values[cuts[p]:cuts[p + 1]].tobytes() for p in full], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pack(found[order]), pack(keys), pack(count)],
-                                                 names=["part", "hashes", "sets", "sizes"])
+                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pack(found[order]), pack(keys), pack(count),
+                                                  pack(leads[order])],
+                                                 names=["part", "hashes", "sets", "sizes", "leads"])
 
-    met = stored(texts.mapInArrow(sign, "part int, hashes binary, sets binary, sizes binary").groupBy("part")
+    met = stored(texts.mapInArrow(sign, "part int, hashes binary, sets binary, sizes binary, leads binary").groupBy("part")
                  .applyInArrow(_candidates, "a long, b long, members array<long>, member_sizes array<int>"), "candidates")
     pairs = stored(met.where("b is not null").select("a", "b").distinct(), "pairs")
     # Members of long lists have all been paired with a hub, or fit none in size and may be paired later.
@@ -278,17 +358,25 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = _links(pairs, bodies)
     labels = components(links)
 
-    # Long lists once more: whatever the hubs did not connect is compared now.
+    # Long lists once more: whatever the hubs did not connect is compared now. Lists with the same first set are one.
     lists = met.where("b is null").select(
-        F.monotonically_increasing_id().alias("list"), F.explode(F.arrays_zip("members", "member_sizes")).alias("m"))
-    lists = lists.select("list", F.col("m.members").alias("set"), F.col("m.member_sizes").alias("size"))
-    labelled = lists.join(labels, lists["set"] == labels["node"], "left").groupBy("list").agg(F.collect_list(
-        F.struct("set", "size", F.coalesce("label", "set").alias("label"))).alias("members"))
-    split = labelled.where(F.size(F.array_distinct(F.col("members.label"))) > 1)
-    rest = stored(split.select("members").mapInArrow(_unconnected, "a long, b long").distinct()
+        F.element_at("members", 1).alias("list"), F.explode(F.arrays_zip("members", "member_sizes")).alias("m"))
+    lists = lists.select("list", F.col("m.members").alias("set"), F.col("m.member_sizes").alias("size")).distinct()
+    labelled = stored(lists.join(labels, lists["set"] == labels["node"], "left").select(
+        "list", "set", "size", F.coalesce("label", "set").alias("label")), "long-lists")
+    split = labelled.groupBy("list", "label").agg(F.count("*").alias("n")).groupBy("list").agg(
+        F.sum("n").alias("length"), F.max(F.struct("n", "label")).alias("largest")).where("largest.n < length")
+    members = labelled.join(split, "list")
+    listed = members.where(F.col("length") <= LISTED_PAIRS).groupBy("list").agg(
+        F.collect_list(F.struct("set", "size", "label")).alias("members"))
+    rest = stored(listed.select("members").mapInArrow(_unconnected, "a long, b long").distinct()
                   .join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        labels = components(links.union(_links(rest, bodies)))
+    more = [] if rest.isEmpty() else [_links(rest, bodies)]
+    if not split.where(F.col("length") > LISTED_PAIRS).isEmpty():
+        more.append(_block_links(members.where(F.col("length") > LISTED_PAIRS).select(
+            "list", "set", "size", (F.col("label") != F.col("largest.label")).alias("loose")), bodies))
+    if more:
+        labels = components(reduce(DataFrame.union, more, links))
 
     rooted = sets.where("n_shingles > 0").groupBy("key").agg(F.min("id").alias("least")).join(
         labels, F.col("key") == F.col("node"), "left").withColumn("root", F.coalesce("label", "key"))

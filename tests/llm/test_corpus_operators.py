@@ -113,6 +113,39 @@ def test_large_family_of_near_copies_is_one_group(spark):
     assert {r["component_id"] for r in found} == {0}
 
 
+def from_template(count: int, own_words: int, starts: list[int]) -> list[tuple[int, str]]:
+    """Made-up texts of 150 words that agree except for a run of words of their own."""
+    words = [[f"w{k}" for k in range(150)] for _ in range(count)]
+    for i, start in zip(range(count), starts, strict=True):
+        words[i][start:start + own_words] = [f"own{i}x{k}" for k in range(own_words)]
+    return [(i, " ".join(w)) for i, w in enumerate(words)]
+
+
+def test_unlike_texts_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, links = [], similar_texts._links
+    monkeypatch.setattr(similar_texts, "_links", lambda pairs, texts: compared.append(pairs.count()) or links(pairs, texts))
+    texts = from_template(80, 18, [60] * 80)
+    found = similar_texts.similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, i) for i in range(80)}
+    assert sum(compared) <= 5 * len(texts)
+
+
+def test_long_unconnected_lists_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "LISTED_PAIRS", 10)
+    monkeypatch.setattr(similar_texts, "BLOCK_SETS", 9)
+    draw = random.Random(4)
+    texts = from_template(70, 8, [draw.randrange(5, 137) for _ in range(70)])
+    sets = [{tuple(t.split(" ")[k:k + 5]) for k in range(146)} for _, t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    found = similar_texts.similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert 3 < len(set(group)) < 60
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
 def test_repeated_bytes(docs, rows, empty):
     bodies = {i: (t or "").encode() for i, t in rows}
     seen = Counter(b[k:k + 200] for b in bodies.values() for k in range(len(b) - 199))
