@@ -11,9 +11,11 @@ from claimwise.llm import (
     benchmark_leaks,
     byte_pairs,
     exact_copies,
+    fill_in_middle,
     language_id,
     repeated_bytes,
     repeated_windows,
+    sequence_packing,
     shard_packing,
     similar_texts,
     token_counts,
@@ -102,3 +104,17 @@ def corpus_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return similar_texts.similar_groups(documents(spark, folder))
+
+
+def corpus_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text rebuilt from it."""
+    changed = fill_in_middle.fill_in_middle(documents(spark, folder).select("doc_id", "text"))
+    return changed.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                          F.sha2("output", 256).alias("output_sha256"),
+                          F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def corpus_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 4096 tokens."""
+    packed = sequence_packing.pack_sequences(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return packed.drop("token_ids")
