@@ -15,10 +15,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.config import DEFAULT, Params
-from claimwise.operators import analyses, approx, backtest, coefficients, marts, quality, reports
+from claimwise.operators import (analyses, approx, backtest, coefficients, histories, lines, marts, payments,
+                                 quality, reports)
 from claimwise.plans import warehouse
 from claimwise.plans.model import ClaimsModel
-from claimwise.plans.storage import replace_table
+from claimwise.plans.storage import replace_table, stored_copy
 from claimwise.sources import readers
 from claimwise.sources.tables import read_tables
 
@@ -314,6 +315,51 @@ def parameter_impact(spark: SparkSession, folder: str, params: Params = DEFAULT,
                                      m.lookup_bounds["hcc"])
 
 
+# Lines of physician claims
+def procedure_cost(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Also stores the lines without a claim as ``audit.carrier_lines_without_claim``."""
+    m = model(spark, folder, params)
+    carrier = stored_copy(m.carrier, "carrier-claims")
+    further = stored_copy(lines.current_lines(m.raw.carrier_lines), "further-lines")
+    replace_table(lines.lines_without_claim(further, carrier), "audit", "carrier_lines_without_claim")
+    return lines.procedure_cost(lines.claim_lines(carrier, further), m.code_map, m.ccsr_map, params, m.lookup_bounds)
+
+
+def care_during_stay(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
+    carrier = stored_copy(m.carrier, "carrier-claims")
+    every_line = lines.claim_lines(carrier, lines.current_lines(m.raw.carrier_lines))
+    return lines.care_during_stay(m.inpatient, carrier, every_line)
+
+
+# Patients over time
+def care_episodes(spark: SparkSession, folder: str, params: Params = DEFAULT, gap_days: int = 7) -> DataFrame:
+    m = model(spark, folder, params)
+    return histories.care_episodes(m.inpatient, m.outpatient, m.carrier, gap_days)
+
+
+def beneficiary_history(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.beneficiary_history(read_tables(spark, folder).beneficiary_years)
+
+
+def readmission_curve(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    m = model(spark, folder, params)
+    return histories.readmission_curve(m.inpatient, analyses.inpatient_readmissions(m.inpatient), m.with_ccsr)
+
+
+def diagnosis_order(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return histories.diagnosis_order(model(spark, folder, params).with_ccsr)
+
+
+# Payments
+def payment_outliers(spark: SparkSession, folder: str, params: Params = DEFAULT, spreads: float = 5.0) -> DataFrame:
+    return payments.payment_outliers(stored_copy(model(spark, folder, params).inpatient, "stays"), spreads, params)
+
+
+def cost_cube(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    return payments.cost_cube(model(spark, folder, params).costs)
+
+
 # Whole-warehouse runs
 def build_layer(spark: SparkSession, folder: str, params: Params = DEFAULT,
                 layer: str = "marts") -> DataFrame:

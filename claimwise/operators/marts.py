@@ -54,8 +54,18 @@ def patient_hcc_profile(fact: DataFrame, weights: DataFrame, params: Params = DE
     ``weights`` has ``hcc_category`` and ``hcc_coefficient``; a NULL or
     missing weight counts as 1.0.
     """
-    freq = (hcc_rows(fact).groupBy("beneficiary_id", F.col("cms_hcc_v28").alias("hcc"))
+    return hcc_profile(hcc_frequency(fact), weights, params, weight_rows)
+
+
+def hcc_frequency(fact: DataFrame) -> DataFrame:
+    """Diagnosis rows per patient and risk category."""
+    return (hcc_rows(fact).groupBy("beneficiary_id", F.col("cms_hcc_v28").alias("hcc"))
                           .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def hcc_profile(freq: DataFrame, weights: DataFrame, params: Params = DEFAULT,
+                weight_rows: int | None = None) -> DataFrame:
+    """The profile of ``patient_hcc_profile`` from rows counted before."""
     w = weights.select(F.col("hcc_category").alias("hcc"),
                        F.col("hcc_coefficient").cast(SCORE).alias("weight"))
     scored = freq.join(bounded_broadcast(w, params.lookup_broadcast_rows, weight_rows), "hcc", "left")
@@ -76,20 +86,20 @@ def patient_risk_scores(fact: DataFrame, beneficiaries: DataFrame, coefficients:
     Claims of patients without a beneficiary row are ignored. ``weight_rows``
     is a known upper bound on the rows of ``coefficients``.
     """
-    return _scores(patient_hcc_profile(fact, coefficients, params, weight_rows), beneficiaries,
-                   params)
+    return profile_scores(patient_hcc_profile(fact, coefficients, params, weight_rows), beneficiaries, params)
 
 
 def patient_totals(fact: DataFrame, beneficiaries: DataFrame, coefficients: DataFrame,
                    params: Params = DEFAULT, weight_rows: int | None = None) -> DataFrame:
     """The exact decimal ``total`` score of each staged beneficiary, for setting tiers."""
     profile = patient_hcc_profile(fact, coefficients, params, weight_rows)
-    return _scores(profile, beneficiaries, params, keep_decimal=True).select(
+    return profile_scores(profile, beneficiaries, params, keep_decimal=True).select(
         "beneficiary_id", F.col("_total_exact").alias("total"))
 
 
-def _scores(profile: DataFrame, beneficiaries: DataFrame, params: Params,
-            keep_decimal: bool = False) -> DataFrame:
+def profile_scores(profile: DataFrame, beneficiaries: DataFrame, params: Params,
+                   keep_decimal: bool = False) -> DataFrame:
+    """Scores of all given beneficiaries; one without a profile has no risk categories."""
     demo = beneficiaries.select(
         "beneficiary_id", "sex_code", "race_code", "birth_date",
         (F.year(_as_of(params)) - F.year("birth_date")).cast("int").alias("age_years"))
@@ -185,7 +195,11 @@ def high_cost_conditions(costs: DataFrame, params: Params = DEFAULT) -> DataFram
     one partition; the input there is one row per code (bounded by the code
     systems), not per claim.
     """
-    per_code = stored_copy(cost_per_code(costs), "cost-per-code")
+    return ranked_codes(stored_copy(cost_per_code(costs), "cost-per-code"), params)
+
+
+def ranked_codes(per_code: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """The mart of ``high_cost_conditions`` from stored totals per code."""
     cutoff = continuous_percentile(per_code, "total_allocated_cost", params.high_cost_percentile)
     rank = F.dense_rank().over(Window.orderBy(F.col("total_allocated_cost").desc()))
     return per_code.crossJoin(F.broadcast(cutoff)).select(

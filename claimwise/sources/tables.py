@@ -12,6 +12,7 @@ RAW_TABLES = (
     "claims_inpatient",
     "claims_outpatient",
     "claims_carrier",
+    "carrier_lines",
     "icd10_code_lines",
     "ccsr_mappings",
     "hcc_crosswalk",
@@ -57,6 +58,10 @@ class RawTables:
     def claims_carrier(self) -> DataFrame:
         return self.table("claims_carrier")
 
+    @property
+    def carrier_lines(self) -> DataFrame:
+        return self.table("carrier_lines")
+
     @property
     def icd10_code_lines(self) -> DataFrame:
         return self.table("icd10_code_lines")

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 RAW_TABLE_NAMES = ("beneficiary_summary", "beneficiary_years", "claims_inpatient",
-                   "claims_outpatient", "claims_carrier", "icd10_code_lines", "ccsr_mappings",
+                   "claims_outpatient", "claims_carrier", "carrier_lines", "icd10_code_lines", "ccsr_mappings",
                    "hcc_crosswalk", "gem_map", "hcc_weights")
 
 

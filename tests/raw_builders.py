@@ -13,6 +13,8 @@ RAW_COLUMNS = {
     "claims_inpatient": cols.INPATIENT_COLUMNS,
     "claims_outpatient": cols.OUTPATIENT_COLUMNS,
     "claims_carrier": cols.CARRIER_COLUMNS,
+    "carrier_lines": ("DESYNPUF_ID", "CLM_ID", "LINE_NUM", "HCPCS_CD", "LINE_NCH_PMT_AMT",
+                      "LINE_ICD9_DGNS_CD"),
     "icd10_code_lines": ("line",),
     "ccsr_mappings": cols.CCSR_RAW,
     "hcc_crosswalk": cols.HCC_RAW,
