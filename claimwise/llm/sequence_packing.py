@@ -33,58 +33,43 @@ from tokenizers import Tokenizer
 from claimwise.llm.stored import stored
 
 CAPACITY = 4096
-#: Words, and runs of letters or marks, whose ids a worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 600_000
-#: Digits and apostrophes are left out, as tokenizers have rules of their own for them.
-_RUNS = re.compile(r"[a-z\u00df-\u00f6\u00f8-\u00ff]+|[!-&(-/:-@\[-`{-~]+")
+#: Words whose ids a worker remembers; it starts afresh beyond that.
+REMEMBERED_WORDS = 800_000
+_LETTERS = re.compile(r"[a-z\u00df-\u00f6\u00f8-\u00ff]+").fullmatch
 #: A document's number among those of its length stays below this.
 _MOST_ALIKE = 1 << 40
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space and parts letters from other characters.
+    """Ids of texts under a tokenizer that drops white space, so that a space always parts what is encoded.
 
-    A space always parts what is encoded, so each distinct word is put together once
-    and then remembered. The same holds for the runs of Latin letters and of marks in a word: most new
-    words are known ones in capitals or next to a comma. Other words are encoded as they are.
+    Each distinct word is encoded once and then remembered. Words of small Latin letters alone, which
+    most are, need neither normalising nor splitting.
     """
 
     def __init__(self, tokenizer_file: bytes):
         self.tokenizer = _plain(Tokenizer.from_buffer(tokenizer_file))
-        # What normalising and splitting would leave as it is needs neither.
         settings = json.loads(tokenizer_file)
         steps = settings["pre_tokenizer"].get("pretokenizers", [settings["pre_tokenizer"]])
         rest = [step for step in steps if step["type"] != "Split"]
         settings |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": rest} if rest else None}
-        self.run_tokenizer = _plain(Tokenizer.from_str(json.dumps(settings)))
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+        self.letter_tokenizer = _plain(Tokenizer.from_str(json.dumps(settings)))
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         words = text.split(" ")
         try:
-            return b"".join(map(self.words.__getitem__, words))
+            return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             pass
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        parts = {word: self._runs_of(word) for word in set(words) if word not in self.words}
-        _remember(self.words, self.tokenizer, [word for word, own in parts.items() if not own])
-        new = {run for own in parts.values() for run in own if run not in self.runs}
-        _remember(self.runs, self.run_tokenizer, list(new))
-        self.words.update((word, b"".join(map(self.runs.__getitem__, own))) for word, own in parts.items() if own)
-        result = b"".join(map(self.words.__getitem__, words))
-        if len(self.runs) > REMEMBERED_WORDS:
-            self.runs.clear()
-        return result
-
-    def _runs_of(self, word: str) -> list[str]:
-        """The runs that make up a word in small letters; none if it holds anything else."""
-        small = word.lower()
-        runs = _RUNS.findall(small)
-        return runs if sum(map(len, runs)) == len(small) and not any(token in word for token in self.added) else []
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = {word for word in words if word not in self.known}
+        letters = set(filter(_LETTERS, new))
+        _remember(self.known, self.letter_tokenizer, list(letters))
+        _remember(self.known, self.tokenizer, list(new - letters))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def _remember(known: dict[str, bytes], tokenizer: Tokenizer, new: list[str]) -> None:
