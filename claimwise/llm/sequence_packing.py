@@ -15,6 +15,7 @@ look up their sequence by their length and their number among those of that leng
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -86,6 +87,7 @@ def _plain(tokenizer: Tokenizer) -> Tokenizer:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: bytes) -> WordEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task already; more threads only wait for each other
     return WordEncoder(tokenizer_file)
 
 
