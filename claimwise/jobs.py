@@ -287,7 +287,7 @@ def condition_comorbidity(spark: SparkSession, folder: str, params: Params = DEF
 
 
 def hcc_model_transition(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
-    return analyses.hcc_model_transition(model(spark, folder, params).fact)
+    return analyses.hcc_model_transition(model(spark, folder, params).counted_fact)
 
 
 def hcc_recapture_gaps(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
@@ -302,7 +302,7 @@ def inpatient_readmissions(spark: SparkSession, folder: str, params: Params = DE
 def provider_cost_profile(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     m = model(spark, folder, params)
     m.store_staging(warehouse.run_folder(spark))
-    return analyses.provider_cost_profile(m.inpatient, m.outpatient, m.carrier, m.fact, params)
+    return analyses.provider_cost_profile(m.inpatient, m.outpatient, m.carrier, m.counted_fact, params)
 
 
 def parameter_impact(spark: SparkSession, folder: str, params: Params = DEFAULT,
@@ -311,7 +311,7 @@ def parameter_impact(spark: SparkSession, folder: str, params: Params = DEFAULT,
     other = other or replace(params, risk_tier_low=2.0, risk_tier_medium=3.0, risk_tier_high=5.0,
                              high_cost_percentile=0.95)
     m = model(spark, folder, params)
-    return analyses.parameter_impact(m.fact, m.beneficiaries, m.coefficients, params, other,
+    return analyses.parameter_impact(m.counted_fact, m.beneficiaries, m.coefficients, params, other,
                                      m.lookup_bounds["hcc"])
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT, Params
 from claimwise.functions.columns import blank
-from claimwise.operators.enrich import ALLOCATION_COLUMNS, allocate_claim_cost
+from claimwise.operators.enrich import allocate_claim_cost
 from claimwise.operators.joins import bounded_broadcast
-from claimwise.operators.marts import (MONEY, condition_key, continuous_percentile, cost_per_code,
+from claimwise.operators.marts import (MONEY, condition_key, continuous_percentile, cost_per_code, in_ranges,
                                        high_cost_conditions, patient_totals, risk_tier)
 from claimwise.plans.storage import stored_copy
 
@@ -185,12 +185,12 @@ def parameter_impact(fact: DataFrame, beneficiaries: DataFrame, coefficients: Da
     The two sets may differ in tier bounds and percentile. Neither changes a
     score or a cost, so both are computed once and classified twice.
     """
-    rows = stored_copy(fact.select(*ALLOCATION_COLUMNS), "diagnosis-rows")
+    rows = stored_copy(allocate_claim_cost(fact), "diagnosis-rows")
     totals = patient_totals(rows, beneficiaries, coefficients, base, weight_rows)
     tiers = totals.select(F.lit("risk_tier").alias("subject"),
                           risk_tier(F.col("total"), base).alias("base_value"),
                           risk_tier(F.col("total"), other).alias("other_value"))
-    per_code = stored_copy(cost_per_code(allocate_claim_cost(rows)), "cost-per-code")
+    per_code = in_ranges(cost_per_code(rows), "total_allocated_cost", "cost-per-code")
     flags = per_code.select("total_allocated_cost")
     for name, params in (("base_value", base), ("other_value", other)):
         cutoff = continuous_percentile(per_code, "total_allocated_cost", params.high_cost_percentile)

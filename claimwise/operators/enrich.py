@@ -78,6 +78,9 @@ def _claim_slots(staged: DataFrame, claim_type: str, slots: tuple[str, ...],
                          filled.alias("_slots"))
 
 
+DIAGNOSIS_COUNT = "diagnosis_count_in_claim"
+
+
 def claim_diagnoses(inpatient: DataFrame, outpatient: DataFrame, carrier: DataFrame) -> DataFrame:
     """One row per staged claim and filled diagnosis slot, with a normalised ICD-9 code.
 
@@ -85,15 +88,26 @@ def claim_diagnoses(inpatient: DataFrame, outpatient: DataFrame, carrier: DataFr
     the explode, which runs in the same code-generated stage as the scan:
     there is no shuffle, and blank slots never become rows.
     """
+    # Catalyst removes the count, and its shuffle, where nobody reads it.
+    return counted_diagnoses(inpatient, outpatient, carrier).drop(DIAGNOSIS_COUNT)
+
+
+def counted_diagnoses(inpatient: DataFrame, outpatient: DataFrame, carrier: DataFrame) -> DataFrame:
+    """``claim_diagnoses`` plus the number of diagnosis rows that share each claim key.
+
+    The slots are counted while a claim is still one row, so the shuffle by
+    claim key never moves diagnosis rows.
+    """
     payment_type = inpatient.schema["claim_payment_amount"].dataType.simpleString()
     stacked = (_claim_slots(inpatient, "inpatient", INPATIENT_SLOTS, payment_type)
                .unionByName(_claim_slots(outpatient, "outpatient", INPATIENT_SLOTS, payment_type))
                .unionByName(_claim_slots(carrier, "carrier", CARRIER_SLOTS, payment_type)))
-    long = stacked.select(*FACT_ID_COLUMNS, F.inline("_slots"))
+    count = F.sum(F.size("_slots")).over(Window.partitionBy("claim_pk"))
+    long = stacked.withColumn(DIAGNOSIS_COUNT, count).select(*FACT_ID_COLUMNS, DIAGNOSIS_COUNT, F.inline("_slots"))
     code = F.upper(F.trim(F.col("code")))
     return long.select(*FACT_ID_COLUMNS, F.col("position").alias("diagnosis_position"),
                        code.alias("diagnosis_code"),
-                       F.regexp_replace(code, "[^A-Z0-9]", "").alias("icd9_code"))
+                       F.regexp_replace(code, "[^A-Z0-9]", "").alias("icd9_code"), DIAGNOSIS_COUNT)
 
 
 def translate_diagnoses(dx: DataFrame, code_map: DataFrame, params: Params = DEFAULT,
@@ -135,17 +149,17 @@ def allocate_claim_cost(fact: DataFrame, also: tuple[str, ...] = ()) -> DataFram
 
     ``also`` names further columns of the fact to carry along.
 
-    The count runs over a window on ``claim_pk`` after projecting the few
-    columns needed, so the one shuffle moves narrow rows. Claim keys are
-    unique per claim, so the window is not skewed by busy patients.
+    A fact made from ``counted_diagnoses`` brings the number of rows along, so
+    nothing is shuffled. Otherwise a window on ``claim_pk`` counts them, after
+    projecting the few columns needed.
     """
-    narrow = fact.select(*ALLOCATION_COLUMNS, *also)
-    count = F.count(F.lit(1)).over(Window.partitionBy("claim_pk"))
-    return (narrow.withColumn("diagnosis_count_in_claim", count)
-                  .withColumn("allocated_claim_cost",
-                              F.round(F.col("claim_payment_amount").cast("decimal(38,6)")
-                                      / F.col("diagnosis_count_in_claim"), 6)
-                               .cast("decimal(38,6)")))
+    count = (F.col(DIAGNOSIS_COUNT) if DIAGNOSIS_COUNT in fact.columns
+             else F.count(F.lit(1)).over(Window.partitionBy("claim_pk")))
+    return (fact.select(*ALLOCATION_COLUMNS, *also, count.alias(DIAGNOSIS_COUNT))
+                .withColumn("allocated_claim_cost",
+                            F.round(F.col("claim_payment_amount").cast("decimal(38,6)")
+                                    / F.col(DIAGNOSIS_COUNT), 6)
+                             .cast("decimal(38,6)")))
 
 
 def beneficiary_conditions(fact: DataFrame) -> DataFrame:

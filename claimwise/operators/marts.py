@@ -167,19 +167,39 @@ def cost_per_code(costs: DataFrame) -> DataFrame:
     )
 
 
-def continuous_percentile(values: DataFrame, column: str, p: float) -> DataFrame:
+RANGE = "_range"
+
+
+def in_ranges(rows: DataFrame, column: str, label: str) -> DataFrame:
+    """Store ``rows`` cut into rising ranges of ``column``, each numbered in ``RANGE``.
+
+    Equal values share a range. A place among all rows is then the place within
+    the range plus what the other ranges hold, so no task sees every row.
+    """
+    ranged = rows.repartitionByRange(F.col(column).asc_nulls_last())
+    return stored_copy(ranged.withColumn(RANGE, F.spark_partition_id()), label)
+
+
+def _before(count: str, order: Column) -> Column:
+    """Sum of ``count`` over the ranges that come earlier in ``order``; there are few ranges."""
+    earlier = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(count).over(earlier), F.lit(0))
+
+
+def continuous_percentile(ranged: DataFrame, column: str, p: float) -> DataFrame:
     """One row holding the exact linearly interpolated percentile ``p`` of ``column``.
 
     With the values sorted ascending as v0..v(n-1) and h = p(n-1), the result
     is v[floor h] + (h - floor h)(v[ceil h] - v[floor h]), computed in
-    decimals. The ranking runs in one partition, so ``values`` must be of
-    bounded size: here it has one row per diagnosis code.
+    decimals. ``ranged`` comes from ``in_ranges`` on the same column.
     """
     pct = F.lit(Decimal(str(p))).cast("decimal(10,8)")
-    ranked = values.select(
-        F.col(column).alias("v"),
-        (F.row_number().over(Window.orderBy(F.col(column).asc_nulls_last())) - 1).alias("i"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("n"))
+    sizes = ranged.groupBy(RANGE).agg(F.count(F.lit(1)).alias("rows")).select(
+        RANGE, _before("rows", F.col(RANGE)).alias("start"), F.sum("rows").over(Window.partitionBy()).alias("n"))
+    within = Window.partitionBy(RANGE).orderBy(F.col(column).asc_nulls_last())
+    ranked = (ranged.select(RANGE, F.col(column).alias("v"), (F.row_number().over(within) - 1).alias("place"))
+                    .join(F.broadcast(sizes), RANGE)
+                    .select("v", (F.col("start") + F.col("place")).alias("i"), "n"))
     h = (pct * (F.col("n") - 1)).cast("decimal(38,8)")
     picked = ranked.where((F.col("i") == F.floor(h)) | (F.col("i") == F.ceil(h)))
     agg = picked.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
@@ -189,20 +209,23 @@ def continuous_percentile(values: DataFrame, column: str, p: float) -> DataFrame
 
 
 def high_cost_conditions(costs: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Cost per code, the percentile cutoff over codes, a high-cost flag and a dense rank.
-
-    The cutoff and the rank are global over codes, which Spark evaluates in
-    one partition; the input there is one row per code (bounded by the code
-    systems), not per claim.
-    """
-    return ranked_codes(stored_copy(cost_per_code(costs), "cost-per-code"), params)
+    """Cost per code, the percentile cutoff over codes, a high-cost flag and a dense rank."""
+    return ranked_codes(cost_per_code(costs), params)
 
 
 def ranked_codes(per_code: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """The mart of ``high_cost_conditions`` from stored totals per code."""
-    cutoff = continuous_percentile(per_code, "total_allocated_cost", params.high_cost_percentile)
-    rank = F.dense_rank().over(Window.orderBy(F.col("total_allocated_cost").desc()))
-    return per_code.crossJoin(F.broadcast(cutoff)).select(
+    """The mart of ``high_cost_conditions`` from the totals per code, which are stored once.
+
+    Unmapped codes are free text from claims, so their number has no bound and
+    the ranking is spread over ranges of cost.
+    """
+    ranged = in_ranges(per_code, "total_allocated_cost", "cost-per-code")
+    cutoff = continuous_percentile(ranged, "total_allocated_cost", params.high_cost_percentile)
+    above = ranged.groupBy(RANGE).agg(F.count_distinct("total_allocated_cost").alias("costs")).select(
+        RANGE, _before("costs", F.col(RANGE).desc()).alias("_above"))
+    within = Window.partitionBy(RANGE).orderBy(F.col("total_allocated_cost").desc())
+    rank = F.col("_above") + F.dense_rank().over(within)
+    return ranged.join(F.broadcast(above), RANGE).crossJoin(F.broadcast(cutoff)).select(
         "diagnosis_code", "diagnosis_rows", "beneficiaries", "claims", "total_allocated_cost",
         (F.col("total_allocated_cost").cast("double") / F.col("diagnosis_rows"))
          .alias("avg_allocated_cost"),

@@ -1,8 +1,8 @@
 """Data tests. Each check returns its violations, so an empty result passes.
 
 ``quality_report`` runs every declared test of the model layers and reports
-one failure count per test. Row-level tests on one relation are folded into
-a single aggregation over that relation.
+one failure count per test. All tests on one relation but those of accepted
+values are folded into a single aggregation over that relation.
 """
 
 from __future__ import annotations
@@ -166,32 +166,33 @@ DECLARED = (
 REPORT_SCHEMA = "layer string, relation_name string, test_name string, column_name string, failures bigint"
 
 
-def _row_level_counts(spec: DeclaredTests, df: DataFrame) -> DataFrame:
-    """All row-level tests of one relation in one aggregation, reshaped to rows."""
-    tests: list[tuple[str, str, Column]] = []
-    for c in spec.not_null:
-        tests.append(("not_null", c, F.count_if(F.col(c).isNull())))
-    for c, pattern in spec.patterns:
-        tests.append(("matches_regex", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).rlike(pattern))))
-    for c, lo in spec.at_least:
-        tests.append(("between", c, F.count_if(_outside(F.col(c), lo, None, False))))
-    if not tests:
-        return None
-    agg = df.agg(*[expr.cast("long").alias(f"t{i}") for i, (_, _, expr) in enumerate(tests)])
-    stack = F.array(*[F.struct(F.lit(name).alias("test_name"), F.lit(col).alias("column_name"),
-                               F.col(f"t{i}").alias("failures"))
-                      for i, (name, col, _) in enumerate(tests)])
-    return agg.select(F.inline(stack)).select(
-        F.lit(spec.layer).alias("layer"), F.lit(spec.relation).alias("relation_name"),
-        "test_name", "column_name", "failures")
-
-
-def _value_level_counts(spec: DeclaredTests, df: DataFrame) -> list[DataFrame]:
-    out = []
-    for c in spec.unique:
-        out.append(check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))
-                   .select(F.lit("unique").alias("test_name"), F.lit(c).alias("column_name"),
-                           "failures"))
+def _failure_counts(spec: DeclaredTests, df: DataFrame) -> DataFrame:
+    """Every test of one relation but accepted values, from one read of it.
+
+    A relation with a unique key is grouped by it once: the groups tell
+    repeated keys and carry the failures of the row-level tests along.
+    """
+    tests: list[tuple[str, str, Column]] = [("not_null", c, F.col(c).isNull()) for c in spec.not_null]
+    tests += [("matches_regex", c, F.col(c).isNotNull() & ~F.col(c).rlike(p)) for c, p in spec.patterns]
+    tests += [("between", c, _outside(F.col(c), lo, None, False)) for c, lo in spec.at_least]
+    names = [(name, c) for name, c, _ in tests]
+    counts = [F.count_if(failed).alias(f"t{i}") for i, (_, _, failed) in enumerate(tests)]
+    if spec.unique:
+        (key,) = spec.unique
+        groups = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), *counts)
+        repeated = F.count_if(F.col("_key").isNotNull() & (F.col("_rows") > 1))
+        totals = groups.agg(*[F.coalesce(F.sum(f"t{i}"), F.lit(0)).alias(f"t{i}") for i in range(len(tests))],
+                            repeated.alias(f"t{len(tests)}"))
+        names.append(("unique", key))
+    else:
+        totals = df.agg(*counts)
+    rows = F.array(*[F.struct(F.lit(name).alias("test_name"), F.lit(c).alias("column_name"),
+                              F.col(f"t{i}").cast("long").alias("failures")) for i, (name, c) in enumerate(names)])
+    return totals.select(F.inline(rows))
+
+
+def _relation_counts(spec: DeclaredTests, df: DataFrame) -> list[DataFrame]:
+    out = [_failure_counts(spec, df)]
     for c, values in spec.accepted:
         out.append(check_accepted_values(df, c, values).agg(F.count(F.lit(1)).alias("failures"))
                    .select(F.lit("accepted_values").alias("test_name"),
@@ -218,11 +219,7 @@ def quality_report(relations: dict[str, DataFrame], custom: dict[str, DataFrame]
     for spec in DECLARED:
         if layer is not None and spec.layer != layer:
             continue
-        df = relations[spec.relation]
-        row_level = _row_level_counts(spec, df)
-        if row_level is not None:
-            parts.append(row_level)
-        parts.extend(_value_level_counts(spec, df))
+        parts.extend(_relation_counts(spec, relations[spec.relation]))
     for name, violations in (custom or {}).items():
         if layer is None or layer == "tests":
             parts.append(_single_row_test("tests", name, violations))

@@ -102,23 +102,35 @@ class ClaimsModel:
                                   self.lookup_bounds["ccsr"])
 
     @cached_property
-    def fact(self) -> DataFrame:
+    def counted_fact(self) -> DataFrame:
+        """The diagnosis fact with the number of rows per claim key, for splitting payments."""
         if self._fact is not None:
             return self._fact
-        return enrich.attach_hcc(self.with_ccsr, self.hcc_map, self.params,
-                                 self.lookup_bounds["hcc"])
+        bounds = self.lookup_bounds
+        counted = enrich.counted_diagnoses(self.inpatient, self.outpatient, self.carrier)
+        translated = enrich.translate_diagnoses(counted, self.code_map, self.params, bounds["gem"])
+        with_ccsr = enrich.attach_ccsr(translated, self.ccsr_map, self.params, bounds["ccsr"])
+        return enrich.attach_hcc(with_ccsr, self.hcc_map, self.params, bounds["hcc"])
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.counted_fact.drop(enrich.DIAGNOSIS_COUNT)
 
+    STEPS_OF_FACT = ("diagnoses", "translated", "with_ccsr", "fact")
     DERIVED_FROM_FACT = ("costs", "conditions", "coverage", "scores", "cohorts", "high_cost",
                          "category_summary", "leakage")
 
     def store_fact(self, path: str) -> DataFrame:
-        """Write the diagnosis fact once and read every later relation from the copy."""
-        self.fact.write.mode("overwrite").parquet(path)
+        """Write the diagnosis fact once; its earlier steps and every later relation read the copy."""
+        steps = {name: getattr(self, name).columns for name in self.STEPS_OF_FACT}
+        self.counted_fact.write.mode("overwrite").parquet(path)
         stored = self.spark.read.parquet(path)
-        self.__dict__["fact"] = stored
+        self.__dict__["counted_fact"] = stored
+        for name, columns in steps.items():
+            self.__dict__[name] = stored.select(*columns)
         for name in self.DERIVED_FROM_FACT:
             self.__dict__.pop(name, None)
-        return stored
+        return self.fact
 
     def store_staging(self, folder: str) -> None:
         """Write the staged patient and claim tables once; later relations read the copies.
@@ -131,7 +143,7 @@ class ClaimsModel:
             path = f"{folder.rstrip('/')}/{name}"
             getattr(self, name).write.mode("overwrite").parquet(path)
             self.__dict__[name] = self.spark.read.parquet(path)
-        for name in ("diagnoses", "translated", "with_ccsr", "fact") + self.DERIVED_FROM_FACT:
+        for name in ("counted_fact",) + self.STEPS_OF_FACT + self.DERIVED_FROM_FACT:
             self.__dict__.pop(name, None)
 
     def store(self, folder: str) -> None:
@@ -146,7 +158,7 @@ class ClaimsModel:
 
     @cached_property
     def costs(self) -> DataFrame:
-        return enrich.allocate_claim_cost(self.fact)
+        return enrich.allocate_claim_cost(self.counted_fact)
 
     @cached_property
     def conditions(self) -> DataFrame:

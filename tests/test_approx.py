@@ -39,7 +39,7 @@ def test_category_counts(costs):
 
 
 def test_cutoff_rank_error(costs):
-    per_code = marts.cost_per_code(costs)
+    per_code = marts.in_ranges(marts.cost_per_code(costs), "total_allocated_cost", "cost-per-code")
     low = marts.continuous_percentile(per_code, "total_allocated_cost", 0.89).first().cutoff
     high = marts.continuous_percentile(per_code, "total_allocated_cost", 0.91).first().cutoff
     row = approx.approx_high_cost_cutoff(costs).first()

@@ -45,10 +45,17 @@ def test_unpivot_does_not_shuffle(spark, folder):
     assert "Generate" in dx_plan
 
 
-def test_allocation_shuffles_narrow_rows(spark, folder):
+def test_allocation_counts_slots_before_they_become_rows(spark, folder):
     plan = jobs.model(spark, folder).costs._jdf.queryExecution().optimizedPlan().toString()
-    window_line = [line for line in plan.splitlines() if "Window [count(1)" in line][0]
-    assert "ccsr_category_2" not in window_line and "rxhcc_v05" not in window_line
+    above, below = plan.split("Generate inline", 1)
+    first_window = next(line for line in below.splitlines() if "Window [" in line)
+    assert "Window [" not in above and "diagnosis_count_in_claim" in first_window
+
+
+def test_ranking_codes_never_gathers_them_in_one_task(spark, folder):
+    plan = jobs.model(spark, folder).high_cost._jdf.queryExecution().optimizedPlan().toString()
+    rankings = [line for line in plan.splitlines() if "dense_rank" in line and "Window [" in line]
+    assert rankings and all("[_range" in line for line in rankings)
 
 
 @pytest.mark.parametrize("relation", ["leakage", "high_cost"])
