@@ -9,6 +9,7 @@ their readers are done.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,35 @@ def is_published(spark: SparkSession, namespace: str, name: str, origin: str) ->
     return properties.get("origin") == origin
 
 
+_temporary: list[str] = []
+
+
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A fresh folder name under the shared folder, for files that only this run needs."""
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    _temporary.append(path)
+    return path
+
+
+@atexit.register
+def remove_temporary_folders() -> None:
+    """Delete what this run wrote to its temporary folders; results that still read them end here.
+
+    This happens when Python ends. Call it before stopping the session by hand,
+    since the files are out of reach afterwards.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return
+    context = spark.sparkContext
+    while _temporary:
+        folder = context._jvm.org.apache.hadoop.fs.Path(_temporary.pop())
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored_copy(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the shared folder, for results that read it several times."""
-    path = f"{shared_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    """Write ``df`` once to a temporary folder, for results that read it several times."""
+    path = temporary_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

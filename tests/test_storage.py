@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from claimwise import jobs
-from claimwise.plans.storage import current_path, replace_table
+from claimwise.plans.storage import current_path, remove_temporary_folders, replace_table, stored_copy
+from claimwise.session import shared_dir
 
 
 def test_held_result_survives_a_second_run(spark):
@@ -14,6 +17,17 @@ def test_held_result_survives_a_second_run(spark):
     assert current_path(spark, "storage_test", "numbers") != first
 
 
+def test_a_run_leaves_only_its_tables_behind(spark):
+    other = Path(shared_dir(spark)) / "not-ours"
+    other.mkdir()
+    copy = stored_copy(spark.range(5), "storage-test")
+    (folder,) = Path(shared_dir(spark)).glob("storage-test-*")
+    kept = replace_table(copy, "storage_test", "from_copy")
+    remove_temporary_folders()
+    assert not folder.exists() and other.exists()
+    assert kept.count() == 5
+
+
 def test_replaced_table_may_change_its_columns(spark):
     replace_table(spark.range(5), "storage_test", "reshaped")
     replace_table(spark.range(3).selectExpr("id", "id + 1 AS next"), "storage_test", "reshaped")
