@@ -219,8 +219,8 @@ def identify(docs: DataFrame, network: ByteNetwork, text_column: str = "text", l
     """
     kept = docs.drop(language_column, score_column)
     known = np.array([name != UNDETERMINED for name in network.languages])
-    schema = StructType([*kept.schema.fields, StructField("_letters", StringType()),
-                         StructField("_share", DoubleType())])
+    schema = StructType([*kept.schema.fields, StructField(language_column, StringType()),
+                         StructField(score_column, DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,11 +241,11 @@ def identify(docs: DataFrame, network: ByteNetwork, text_column: str = "text", l
                 shares += np.where(rejected, 0, np.maximum(sums.max(axis=1), 1e-9)).tolist()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()),
                                               pa.array(shares, pa.float64())],
-                                             names=[*batch.schema.names, "_letters", "_share"])
+                                             names=[*batch.schema.names, language_column, score_column])
 
     scored = kept.mapInArrow(run, schema)
     return scored.select(*kept.columns,
-                         F.when(has_letter(text_column), F.col("_letters")).otherwise(UNDETERMINED)
+                         F.when(has_letter(text_column), F.col(language_column)).otherwise(UNDETERMINED)
                          .alias(language_column),
-                         F.when(has_letter(text_column), F.least("_share", F.lit(1.0))).otherwise(0.0)
+                         F.when(has_letter(text_column), F.least(score_column, F.lit(1.0))).otherwise(0.0)
                          .alias(score_column))
