@@ -10,6 +10,8 @@ the claim staging, unpivot and lookups.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -21,6 +23,12 @@ from claimwise.plans.storage import stored_copy
 from claimwise.sources.tables import RawTables
 
 
+def at_once(store: Callable[[str], DataFrame], names: Sequence[str]) -> dict[str, DataFrame]:
+    """Store independent relations side by side, so that one's last tasks leave no executor idle."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        return dict(zip(names, pool.map(store, names)))
+
+
 class ClaimsModel:
     def __init__(self, raw: RawTables, params: Params = DEFAULT, fact: DataFrame | None = None):
         self.raw = raw
@@ -139,10 +147,12 @@ class ClaimsModel:
         the data tests, the reports), so storing it once avoids repeating the
         de-duplication shuffle for every reader.
         """
-        for name in ("beneficiaries", "inpatient", "outpatient", "carrier"):
+        def store(name: str) -> DataFrame:
             path = f"{folder.rstrip('/')}/{name}"
             getattr(self, name).write.mode("overwrite").parquet(path)
-            self.__dict__[name] = self.spark.read.parquet(path)
+            return self.spark.read.parquet(path)
+
+        self.__dict__.update(at_once(store, ("beneficiaries", "inpatient", "outpatient", "carrier")))
         for name in ("counted_fact",) + self.STEPS_OF_FACT + self.DERIVED_FROM_FACT:
             self.__dict__.pop(name, None)
 
@@ -153,8 +163,11 @@ class ClaimsModel:
 
     def store_marts(self) -> None:
         """Store each mart once; later reads, such as several data tests, use the copies."""
-        for name in ("scores", "cohorts", "high_cost", "category_summary", "leakage"):
-            self.__dict__[name] = stored_copy(getattr(self, name), name.replace("_", "-"))
+        def store(name: str) -> DataFrame:
+            return stored_copy(getattr(self, name), name.replace("_", "-"))
+
+        self.__dict__.update(at_once(store, ("scores", "high_cost", "category_summary", "leakage")))
+        self.__dict__["cohorts"] = store("cohorts")  # made from the stored scores
 
     @cached_property
     def costs(self) -> DataFrame:
