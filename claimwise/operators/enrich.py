@@ -155,10 +155,12 @@ def allocate_claim_cost(fact: DataFrame, also: tuple[str, ...] = ()) -> DataFram
     """
     count = (F.col(DIAGNOSIS_COUNT) if DIAGNOSIS_COUNT in fact.columns
              else F.count(F.lit(1)).over(Window.partitionBy("claim_pk")))
+    # A filter on the cost may run while claims are still one row each, some of them without diagnoses.
+    filled = F.nullif(F.col(DIAGNOSIS_COUNT), F.lit(0))
     return (fact.select(*ALLOCATION_COLUMNS, *also, count.alias(DIAGNOSIS_COUNT))
                 .withColumn("allocated_claim_cost",
                             F.round(F.col("claim_payment_amount").cast("decimal(38,6)")
-                                    / F.col(DIAGNOSIS_COUNT), 6)
+                                    / filled, 6)
                              .cast("decimal(38,6)")))
 
 

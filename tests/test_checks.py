@@ -5,6 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 from claimwise.operators import quality
+from claimwise.plans.model import ClaimsModel
+from tests.raw_builders import write_raw_tables
 
 
 def test_not_null(spark):
@@ -60,3 +62,12 @@ def test_allocation_sums(spark):
     df = spark.createDataFrame(rows, "claim_pk string, claim_type string, "
                                      "claim_payment_amount decimal(38,0), allocated_claim_cost decimal(38,6)")
     assert [r.claim_pk for r in quality.check_allocation_sums(df).collect()] == ["k2"]
+
+
+def test_allocated_costs_are_checked_beside_claims_without_diagnoses(spark, tmp_path):
+    claim = {"DESYNPUF_ID": "P1", "SEGMENT": "1", "CLM_FROM_DT": "20090101", "CLM_THRU_DT": "20090102"}
+    raw = write_raw_tables(spark, tmp_path, {"claims_inpatient": [
+        claim | {"CLM_ID": "1", "CLM_PMT_AMT": "50"},
+        claim | {"CLM_ID": "2", "CLM_PMT_AMT": "-30", "ICD9_DGNS_CD_1": "4019", "ICD9_DGNS_CD_2": "25000"}]})
+    below = quality.check_between(ClaimsModel(raw).costs, "allocated_claim_cost", lo=0)
+    assert [r.allocated_claim_cost for r in below.collect()] == [Decimal("-15")] * 2
