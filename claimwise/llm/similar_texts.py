@@ -264,7 +264,7 @@ def _block_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     tasks = one.join(two, "list").where("x <= y and y.class - x.class <= 1 and (x.loose or y.loose)")
     needed = tasks.select("list", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block")).join(
         dealt, ["list", "block"]).select("list", "x", "y", F.col("set").alias("key"))
-    rows = needed.join(texts.hint("shuffle_hash"), "key").select("list", "x", "y", "key", "text")
+    rows = needed.join(texts.hint("merge"), "key").select("list", "x", "y", "key", "text")  # both sides may spill
     return stored(rows.groupBy("list", "x", "y").applyInArrow(_joined, "a long, b long"), "links")
 
 
@@ -296,7 +296,7 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     buckets = pairs.count() // PAIRS_TOGETHER + 1
     dealt = pairs.withColumn("bucket", F.pmod(F.xxhash64("b"), F.lit(buckets)))
     needed = dealt.select("bucket", F.col("a").alias("key")).union(dealt.select("bucket", "b")).distinct()
-    bodies = needed.join(texts.hint("shuffle_hash"), "key").select(
+    bodies = texts.join(needed.hint("shuffle_hash"), "key").select(  # a table of keys fits in memory, one of texts may not
         "bucket", F.lit(None).cast("long").alias("a"), F.col("key").alias("b"), "text")
     rows = dealt.select("bucket", "a", "b", F.lit(None).cast("string").alias("text")).union(bodies)
     return stored(rows.groupBy("bucket").applyInArrow(_verified, "a long, b long"), "links")
