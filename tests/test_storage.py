@@ -45,3 +45,7 @@ def test_each_layer_is_readable_by_name(spark, data_dir):
         view, expected = spark.table(f"intermediate.{name}"), job(spark, folder)
         assert view.columns == expected.columns
         assert view.exceptAll(expected).isEmpty() and expected.exceptAll(view).isEmpty()
+
+
+def test_stored_copies_are_packed_tightly(spark):
+    assert all(".zstd." in name for name in stored_copy(spark.range(5), "numbers").inputFiles())
