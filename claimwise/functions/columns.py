@@ -32,9 +32,22 @@ def is_filled(c: str | Column) -> Column:
     return blank(c) != F.lit("")
 
 
+KEY_SEPARATOR = "|"
+
+
 def hash_key(*parts: str | Column) -> Column:
     """Lower-case hex MD5 of the parts joined by '|', each NULL taken as ''."""
-    return F.md5(F.concat_ws("|", *[blank(p) for p in parts]))
+    return F.md5(F.concat_ws(KEY_SEPARATOR, *[blank(p) for p in parts]))
+
+
+def compact_key(key: str | Column) -> Column:
+    """A key of ``hash_key`` as its 16 bytes, for counts that shuffle keys.
+
+    Other text is made longer than that, so different keys always stay different.
+    """
+    text = col_of(key)
+    return F.when(text.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(text)).otherwise(
+        F.encode(F.concat(F.lit("not a hash key: "), text, F.lit(".")), "UTF-8"))
 
 
 def parse_yyyymmdd(c: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT, Params
-from claimwise.functions.columns import hash_key, sorted_list
+from claimwise.functions.columns import compact_key, hash_key, sorted_list
 from claimwise.operators.enrich import hcc_rows
 from claimwise.operators.joins import bounded_broadcast, spread_left_join
 from claimwise.plans.storage import stored_copy
@@ -161,7 +161,7 @@ def cost_per_code(costs: DataFrame) -> DataFrame:
     return costs.groupBy(condition_key(costs).alias("diagnosis_code")).agg(
         F.count(F.lit(1)).alias("diagnosis_rows"),
         F.count_distinct("beneficiary_id").alias("beneficiaries"),
-        F.count_distinct("claim_pk").alias("claims"),
+        F.count_distinct(compact_key("claim_pk")).alias("claims"),
         F.sum(F.coalesce(F.col("allocated_claim_cost"), F.lit(0).cast(MONEY)))
          .cast(MONEY).alias("total_allocated_cost"),
     )
@@ -244,7 +244,7 @@ def diagnosis_category_summary(costs: DataFrame) -> DataFrame:
     grouped = costs.groupBy(category_key().alias("ccsr_category")).agg(
         F.count(F.lit(1)).alias("diagnosis_rows"),
         F.count_distinct("beneficiary_id").alias("beneficiaries"),
-        F.count_distinct("claim_pk").alias("claims"),
+        F.count_distinct(compact_key("claim_pk")).alias("claims"),
         F.sum(F.coalesce(F.col("allocated_claim_cost"), F.lit(0).cast(MONEY)))
          .cast(MONEY).alias("total_allocated_cost"),
         F.count_if(F.col("has_ccsr_match")).alias("ccsr_mapped_rows"),

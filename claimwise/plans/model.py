@@ -122,7 +122,9 @@ class ClaimsModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.counted_fact.drop(enrich.DIAGNOSIS_COUNT)
+        if self._fact is not None or "counted_fact" in self.__dict__:
+            return self.counted_fact.drop(enrich.DIAGNOSIS_COUNT)
+        return enrich.attach_hcc(self.with_ccsr, self.hcc_map, self.params, self.lookup_bounds["hcc"])
 
     STEPS_OF_FACT = ("diagnoses", "translated", "with_ccsr", "fact")
     DERIVED_FROM_FACT = ("costs", "conditions", "coverage", "scores", "cohorts", "high_cost",

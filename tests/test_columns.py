@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from claimwise.functions.columns import (hash_key, parse_amount, parse_int, parse_yyyymmdd,
+from claimwise.functions.columns import (compact_key, hash_key, parse_amount, parse_int, parse_yyyymmdd,
                                          reversed_text, rounded_rate, sorted_list)
 from claimwise.operators.staging import ICD10_CODE_PATTERN
 
@@ -70,3 +70,11 @@ def test_reversed_text_inverts_the_order(spark, values):
     ranked = [r.v for r in df.orderBy(reversed_text("v")).collect()]
     expected = sorted(values, key=lambda s: s.encode("utf-8"), reverse=True)
     assert ranked == expected
+
+
+def test_compact_keys_stay_different(spark):
+    key = "0123456789abcdef0123456789abcdef"
+    texts = [key, key.upper(), bytes.fromhex("61" * 16).decode(), "61" * 16, "", "k1", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "k string").select("k", compact_key("k").alias("c")).collect()
+    assert bytes(rows[0].c) == bytes.fromhex(key) and rows[-1].c is None
+    assert len({bytes(r.c) for r in rows[:-1]}) == len(texts) - 1

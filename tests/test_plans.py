@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from claimwise import jobs
+from tests.raw_builders import write_raw_tables
 
 
 def plan_of(df) -> str:
@@ -62,3 +63,25 @@ def test_ranking_codes_never_gathers_them_in_one_task(spark, folder):
 def test_result_reads_stored_rows_instead_of_building_the_fact_again(spark, folder, relation):
     plan = getattr(jobs.model(spark, folder), relation)._jdf.queryExecution().optimizedPlan().toString()
     assert "ICD9_DGNS_CD" not in plan
+
+
+def test_physician_claims_are_not_shuffled_to_count_their_diagnoses(spark, folder):
+    m = jobs.model(spark, folder)
+    counted = [line for line in m.costs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+               if "Window [" in line and "diagnosis_count_in_claim" in line]
+    assert len(counted) == 1
+    plan = plan_of(m.costs)
+    staged = sum(plan_of(d).count("Exchange hashpartitioning") for d in (m.inpatient, m.outpatient, m.carrier, m.carrier))
+    lookups = sum(plan_of(d).count("Exchange hashpartitioning") for d in (m.code_map, m.ccsr_map, m.hcc_map))
+    assert plan.count("Exchange hashpartitioning") <= staged + lookups + 1
+
+
+def test_claims_of_two_types_share_a_divisor_only_under_one_key(spark, tmp_path):
+    claim = {"DESYNPUF_ID": "P1", "SEGMENT": "1", "CLM_ID": "7", "CLM_PMT_AMT": "60", "ICD9_DGNS_CD_1": "4019"}
+    raw = write_raw_tables(spark, tmp_path, {
+        "claims_inpatient": [claim], "claims_outpatient": [claim | {"ICD9_DGNS_CD_2": "25000"}],
+        # Both physician claims are made up; the second has a separator in its id and so the key of the others.
+        "claims_carrier": [claim, claim | {"CLM_ID": "7|1", "ICD9_DGNS_CD_2": "25000"}]})
+    counts = jobs.ClaimsModel(raw).costs.groupBy("claim_type", "claim_id").agg({"diagnosis_count_in_claim": "max"})
+    assert {tuple(r) for r in counts.collect()} == {
+        ("inpatient", "7", 5), ("outpatient", "7", 5), ("carrier", "7", 1), ("carrier", "7|1", 5)}
