@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimwise.config import DEFAULT, Params
 from claimwise.functions.columns import compact_key, hash_key, sorted_list
-from claimwise.operators.enrich import hcc_rows
+from claimwise.operators.enrich import has_own_key, hcc_rows
 from claimwise.operators.joins import bounded_broadcast, spread_left_join
 from claimwise.plans.storage import stored_copy
 
@@ -262,7 +262,8 @@ def revenue_leakage_flags(fact: DataFrame, params: Params = DEFAULT) -> DataFram
     """Per claim: the patient's HCCs that the claim lacks, a flag and a reason.
 
     Claim rows are aggregated first (one row per claim and type). The claim's
-    HCC set is merged over types sharing a key with a window on ``claim_pk``.
+    HCC set is merged over types sharing a key with a window on ``claim_pk``,
+    which leaves out claims that share it with none.
     The patient's history is a bounded set per patient, attached with a join
     that spreads the claims of very busy patients over several tasks.
     """
@@ -284,7 +285,9 @@ def revenue_leakage_flags(fact: DataFrame, params: Params = DEFAULT) -> DataFram
                      .groupBy("beneficiary_id").agg(F.collect_set("hcc").alias("_history")))
     claim_set = F.array_distinct(F.flatten(F.collect_list("_type_hccs")
                                             .over(Window.partitionBy("claim_pk"))))
-    claims = claims.withColumn("_claim_hccs", claim_set).drop("_type_hccs")
+    own = has_own_key()
+    claims = claims.where(~own).withColumn("_claim_hccs", claim_set).unionByName(
+        claims.where(own).withColumn("_claim_hccs", F.col("_type_hccs"))).drop("_type_hccs")
     joined = spread_left_join(claims, history, "beneficiary_id", "claim_pk",
                               params.hot_key_rows, params.salt_buckets)
     missing = F.array_except(F.coalesce(F.col("_history"), F.array().cast("array<string>")),

@@ -85,3 +85,9 @@ def test_claims_of_two_types_share_a_divisor_only_under_one_key(spark, tmp_path)
     counts = jobs.ClaimsModel(raw).costs.groupBy("claim_type", "claim_id").agg({"diagnosis_count_in_claim": "max"})
     assert {tuple(r) for r in counts.collect()} == {
         ("inpatient", "7", 5), ("outpatient", "7", 5), ("carrier", "7", 1), ("carrier", "7|1", 5)}
+
+
+def test_leakage_shuffles_only_claims_that_may_share_a_key(spark, folder):
+    plan = jobs.model(spark, folder).leakage._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Window [collect_list(_type_hccs"):]
+    assert "= carrier" in below.split("Relation [", 1)[0]
