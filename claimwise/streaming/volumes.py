@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.columns import parse_yyyymmdd
 from claimwise.plans.upsert import BATCH, write_batch
-from claimwise.streaming.claims import claim_stream
+from claimwise.streaming.claims import BATCH_BYTES, claim_stream
 
 WEEK = ("claim_type", "week_start")
 OPEN_SCHEMA = "claim_type string, week_start date, claim_rows bigint, newest date"
@@ -72,9 +72,9 @@ class WeeklyClaims:
         write_batch(counts.where(~self._is_closed(newest)), f"{self.root}/open", str(number))
 
     def run(self, sources: dict[str, str], schemas: dict[str, DataFrame], checkpoint: str,
-            files_per_batch: int = 1) -> None:
+            bytes_per_batch: int = BATCH_BYTES) -> None:
         """Count every file available now, resuming from ``checkpoint`` after a restart."""
-        query = (claim_stream(self.spark, sources, schemas, files_per_batch).writeStream
+        query = (claim_stream(self.spark, sources, schemas, bytes_per_batch).writeStream
                  .foreachBatch(self.process)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)

@@ -82,6 +82,18 @@ def test_stream_resumes_where_it_stopped(spark, tmp_path):
                              for week, rows in (("2008-01-07", 3), ("2008-01-14", 1))}
 
 
+def test_files_that_wait_together_are_one_batch(spark, tmp_path):
+    schemas = {kind: claims(spark, kind) for kind in TABLES}
+    sources = {kind: str(tmp_path / "incoming" / kind) for kind in TABLES}
+    for kind in TABLES:
+        claims(spark, kind, "20080107", "20080108", "20080109").repartition(3).write.parquet(f"{sources[kind]}/part")
+    assert len(list((tmp_path / "incoming").rglob("*.parquet"))) > len(TABLES)
+    counts = WeeklyClaims(spark, str(tmp_path / "state"))
+    counts.run(sources, schemas, str(tmp_path / "checkpoint"))
+    assert [path.name for path in (tmp_path / "state" / "open").iterdir()] == ["_batch=0"]
+    assert found(counts) == {(kind, "2008-01-07"): (3, 0) for kind in TABLES}
+
+
 def test_no_claims_give_no_rows(spark, tmp_path):
     counts = WeeklyClaims(spark, str(tmp_path))
     counts.process(batch(spark), 0)
