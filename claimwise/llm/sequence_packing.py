@@ -18,13 +18,15 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,41 +38,80 @@ from claimwise.llm.stored import stored
 CAPACITY = 4096
 #: Words whose ids a worker remembers; it starts afresh beyond that.
 REMEMBERED_WORDS = 800_000
-_LETTERS = re.compile(r"[a-z\u00df-\u00f6\u00f8-\u00ff]+").fullmatch
+#: Texts whose distinct words are looked up together.
+GROUP_BYTES = 1 << 22
+#: ASCII signs, digits and letters, and composed Latin letters.
+_LATIN = "".join(map(chr, (*range(0x21, 0x7F), *range(0xC0, 0x100))))
 #: A document's number among those of its length stays below this.
 _MOST_ALIKE = 1 << 40
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space, so that a space always parts what is encoded.
+    """Ids of texts under a tokenizer that drops white space, so that white space always parts what is encoded.
 
-    Each distinct word is encoded once and then remembered. Words of small Latin letters alone, which
-    most are, need neither normalising nor splitting.
+    Each distinct word is encoded once and then remembered. If the tokenizer has a pattern for the parts of
+    words, words of Latin letters, digits and ASCII signs, which most are, are put together from their parts:
+    far fewer parts than words are distinct, and they need neither normalising nor splitting.
     """
 
     def __init__(self, tokenizer_file: bytes):
         self.tokenizer = _plain(Tokenizer.from_buffer(tokenizer_file))
+        self.known: dict[str, bytes] = {}
         settings = json.loads(tokenizer_file)
         steps = settings["pre_tokenizer"].get("pretokenizers", [settings["pre_tokenizer"]])
-        rest = [step for step in steps if step["type"] != "Split"]
-        settings |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": rest} if rest else None}
-        self.letter_tokenizer = _plain(Tokenizer.from_str(json.dumps(settings)))
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = text.split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            pass
+        self.parts = _parts_pattern(steps[0])
+        normal = self.tokenizer.normalizer.normalize_str(_LATIN) if self.tokenizer.normalizer else _LATIN
+        if normal not in (_LATIN, _LATIN.lower()):
+            self.parts = None
+        if self.parts:
+            self.lower = normal != _LATIN
+            rest = {"type": "Sequence", "pretokenizers": steps[1:]} if steps[1:] else None
+            self.part_tokenizer = _plain(Tokenizer.from_str(json.dumps(
+                settings | {"normalizer": None, "pre_tokenizer": rest, "added_tokens": []})))
+            added = "".join(token["content"][0] for token in settings["added_tokens"])  # may begin a special string
+            simple = sorted(set(_LATIN) - set(added.lower() + added.upper()))
+            self.is_simple = re.compile(f"[{re.escape(''.join(simple))}]+").fullmatch
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._words(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        _, ends, joined = ids.buffers()
+        first = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        cuts = np.frombuffer(ends, dtype=np.int64)[first].tolist()
+        joined = memoryview(joined or b"")
+        return (bytes(joined[start:end]) for start, end in pairwise(cuts))
+
+    def _words(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = {word for word in words if word not in self.known}
-        letters = set(filter(_LETTERS, new))
-        _remember(self.known, self.letter_tokenizer, list(letters))
-        _remember(self.known, self.tokenizer, list(new - letters))
-        return b"".join(map(self.known.__getitem__, words))
+        new = set(words).difference(self.known)
+        if self.parts:
+            simple = list(filter(self.is_simple, new))
+            new.difference_update(simple)
+            self._put_together(simple)
+        _remember(self.known, self.tokenizer, list(new))
+        return list(map(self.known.__getitem__, words))
+
+    def _put_together(self, words: list[str]) -> None:
+        """Remember words by the ids of their parts, which are the same alone as within a word."""
+        split = [self.parts(word.lower() if self.lower else word) for word in words]
+        _remember(self.known, self.part_tokenizer, list(set().union(*split).difference(self.known)))
+        self.known.update([(word, self.known[own[0]] if len(own) == 1 else b"".join(map(self.known.__getitem__, own)))
+                           for word, own in zip(words, split, strict=True)])
+
+
+def _parts_pattern(step: dict) -> Callable[[str], list[str]] | None:
+    """Splits words of ``_LATIN`` as ``step`` does, if it keeps what a pattern of letters and digits finds."""
+    pattern = step.get("pattern", {}).get("Regex")
+    if not pattern or not step["invert"] or step["behavior"] != "Removed":
+        return None
+    for named, latin in ((r"\p{L}", "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"), (r"\p{N}", "0-9")):
+        if named in re.sub(r"\[[^\]]*\]", "", pattern):  # the ranges stand for it in brackets only
+            return None
+        pattern = pattern.replace(named, latin)
+    return None if r"\p" in pattern else re.compile(pattern).findall
 
 
 def _remember(known: dict[str, bytes], tokenizer: Tokenizer, new: list[str]) -> None:
@@ -79,6 +120,13 @@ def _remember(known: dict[str, bytes], tokenizer: Tokenizer, new: list[str]) ->
         known.update((text, array("I", own.ids).tobytes()) for text, own in zip(new, found, strict=True))
 
 
+def _groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """Successive texts, about ``GROUP_BYTES`` at a time."""
+    until = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(until // GROUP_BYTES)) + 1).tolist(), len(texts)]
+    return (texts.slice(start, end - start) for start, end in pairwise(cuts))
+
+
 def _plain(tokenizer: Tokenizer) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -177,8 +225,9 @@ def _pieces(docs: DataFrame, tokenizer_file: bytes, end_id: int, capacity: int,
         seen, end, step = [0] * (capacity + 1), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows, ids = [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                own = encoder.encode(text or "") + end
+            encoded = chain.from_iterable(map(encoder.encode, _groups(batch.column(1))))
+            for row, own in enumerate(encoded):
+                own += end
                 for piece, at in enumerate(range(0, len(own), step)):
                     length = min(len(own) - at, step) // 4
                     rows.append((row, piece, at // 4, length, seen[length]))

@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +154,29 @@ def test_packed_sequences(spark, docs, texts, tokenizer):
     assert sequence_packing.pack_sequences(docs.limit(0), tokenizer.to_str().encode(), end_id=1).count() == 0
 
 
+def test_words_are_put_together_from_their_parts():
+    from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+    letters = {letter: i for i, letter in enumerate("abdnost'!?.<|>1\u00e9", start=5)}
+    tokenizer = Tokenizer(models.BPE({**letters, "ab": 30, "*": 0}, [("a", "b")], unk_token="*"))
+    tokenizer.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"'t|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"), "removed", invert=True)
+    tokenizer.add_special_tokens([AddedToken("<|nab|>", special=True)])
+    encoder = sequence_packing.WordEncoder(tokenizer.to_str().encode())
+    # made up for the test
+    texts = ["", "ab! AB? ab.\nAb!? ab", "don't DON'T 'tab'", "ab<|nab|>ab <|ab", "e\u0301 \u00c9a 11\u00b2b", " a\u00a0b\tb  a\u0416 ", None]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    encoded = []
+    encoder = sequence_packing.WordEncoder(tokenizer.to_str().encode())
+    for name in ("tokenizer", "part_tokenizer"):
+        own = getattr(encoder, name)
+        setattr(encoder, name, SimpleNamespace(encode_batch_fast=lambda new, own=own, **how: (
+            encoded.extend(new), own.encode_batch_fast(new, **how))[1]))
+    list(encoder.encode(pa.array(["ab! AB! Ab? aB? ab"])))
+    assert sorted(encoded) == ["!", "?", "ab"]  # five distinct words
+
+
 def test_two_documents_replace_the_smallest_where_they_fill_the_gap():
     counts = np.zeros(11, dtype=np.int64)
     counts[[7, 2, 1]] = 1, 2, 1  # greedy filling takes 7 and 2, and leaves a gap that 1 fills
